@@ -13,6 +13,7 @@ from strata.operators import questions, sqlstar
 from strata.plans import taxi
 from strata.session import read_table, work_dir
 from strata.sources import catalog, lake
+from strata.sources import warehouse as wh
 
 TRUSTED_TRIPS = "taxi_trips"
 TRUSTED_ZONES = "taxi_zones"
@@ -181,3 +182,43 @@ def run_generated_sql(spark: SparkSession, root: str, max_rows: int = 50, out: s
     results = sqlstar.run_queries(spark, accepted, max_rows)
     joined = screened.join(results, ["sql", "params"], "left")
     return joined.select("reply_id", "request_id", "sql", "params", "status", "ok", "columns", "rows", "error")
+
+
+def daily_refresh_run(
+    spark: SparkSession,
+    trip_uri_template: str,
+    zone_csv_uri: str,
+    lake_root: str,
+    day,
+    warehouse: dict | None = None,
+    text: bool = False,
+) -> DataFrame:
+    """Full reload of one ingest ``day``: land, conform, build the star and load the warehouse.
+
+    Each stage starts only after the previous one returned, and every stage
+    replaces what it writes (the day's landing folder, whole trusted and refined
+    tables, truncated warehouse tables), so rerunning ``day`` after a stop yields
+    the same tables and counts.  ``warehouse`` holds ``url`` and ``properties``;
+    without it the warehouse stage is skipped.  Returns ``(layer, table_name, rows)``.
+    """
+    landing = f"{lake_root}/landing"
+    landed = lake.land_monthly(spark, trip_uri_template, landing, day, text=text)
+    zones_landed = lake.land_lookup(spark, zone_csv_uri, landing, day)
+    trusted = trusted_trips_job(lake.read_snapshot(spark, landing, "trips", day), lake_root, day, text=text)
+    zones = trusted_zones_job(lake.read_history(spark, landing, "zones", fmt="csv"), lake_root)
+    refined = refined_star_job(trusted, zones, lake_root)
+    parts = [
+        landed.select(F.lit("landing").alias("layer"), F.col("file_name").alias("table_name"), "rows"),
+        zones_landed.agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(
+            F.lit("landing").alias("layer"), F.lit(zone_csv_uri.rstrip("/").rsplit("/", 1)[-1]).alias("table_name"), "rows"
+        ),
+        lake.row_counts(spark, {n: f"{lake_root}/trusted/{n}" for n in (TRUSTED_TRIPS, TRUSTED_ZONES)}, "trusted"),
+        lake.row_counts(spark, refined, "refined"),
+    ]
+    if warehouse:
+        loaded = wh.load_warehouse(lake.read_tables(spark, refined), warehouse["url"], warehouse.get("properties", {}), FACT)
+        parts.append(loaded.select(F.lit("warehouse").alias("layer"), "table_name", "rows"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

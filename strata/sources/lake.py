@@ -129,12 +129,13 @@ def read_tables(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, Data
     return {name: spark.read.parquet(path) for name, path in paths.items()}
 
 
-def row_counts(spark: SparkSession, paths: Mapping[str, str], prefix: Sequence[str] = ()) -> DataFrame:
-    """``(*prefix, table_name, rows)`` counted by reading each written table back."""
+def row_counts(spark: SparkSession, paths: Mapping[str, str], layer: str | None = None) -> DataFrame:
+    """``([layer,] table_name, rows)`` counted by reading each written table back."""
     out = None
     for name, path in paths.items():
+        lead = [F.lit(layer).alias("layer")] if layer else []
         one = spark.read.parquet(path).agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(
-            *[F.lit(v) for v in prefix], F.lit(name).alias("table_name"), "rows"
+            *lead, F.lit(name).alias("table_name"), "rows"
         )
         out = one if out is None else out.unionByName(one)
     return out
