@@ -77,47 +77,54 @@ def parse_timestamp_text(col: Column | str, tokens: Iterable[str] = NULL_TOKENS)
     return _token_free(col, tokens).try_cast("timestamp_ntz")
 
 
+def _shortest_java_text(x: Column) -> Column:
+    """Java-style text of a double with the fewest significant digits that read back
+    to the same double (Java 17 sometimes prints 17 or 18 digits where 16 suffice)."""
+    picked = None
+    for digits in (15, 16, 17):
+        candidate = F.format_string(f"%.{digits - 1}e", x)
+        cond = candidate.try_cast("double") == x
+        picked = F.when(cond, candidate) if picked is None else picked.when(cond, candidate)
+    picked = picked.otherwise(F.format_string("%.16e", x))
+    mantissa = F.regexp_replace(F.regexp_extract(picked, r"^(-?[0-9]\.[0-9]*?)0*e", 1), r"\.$", ".0")
+    exponent = F.regexp_extract(picked, r"e([+-][0-9]+)$", 1).try_cast("int")
+    return F.concat(mantissa, F.lit("E"), exponent.cast("string"))
+
+
 def float_text(col: Column | str) -> Column:
     """Shortest decimal text of a double, written the way Python's ``repr`` writes it.
 
-    Spark renders doubles like Java (``1.0E7``); this rewrites the scientific forms
-    so that values between 1e-4 and 1e16 are plain (``10000000.0``) and the rest
-    use a two-digit signed exponent (``1e-05``, ``1.5e+16``).  NaN and infinities
-    become ``nan``, ``inf`` and ``-inf``.
+    Spark renders doubles like Java (``1.0E7``).  Values from 1e-4 to 1e16 are
+    rewritten in plain form through an exact decimal of that text (``10000000.0``,
+    ``0.0001``); smaller and larger ones keep scientific form with a signed
+    two-digit exponent (``1e-05``, ``1.5e+16``).  NaN and infinities become
+    ``nan``, ``inf`` and ``-inf``.
+
+    Values that need all 17 significant digits always read back to the same
+    double, but their last digit may differ from Python's in near-tie cases;
+    subnormal values keep Java's digits.
     """
     x = _col(col).cast("double")
-    s = x.cast("string")
-    pattern = r"^-?(\d)\.(\d+)E(-?\d+)$"
-    lead = F.regexp_extract(s, pattern, 1)
-    frac = F.regexp_extract(s, pattern, 2)
-    exp = F.regexp_extract(s, pattern, 3).try_cast("int")
-    sign = F.when(x < 0, F.lit("-")).otherwise(F.lit(""))
-    frac_digits = F.when(frac == "0", F.lit("")).otherwise(frac)
-    digits = F.concat(lead, frac_digits)
-    n = F.length(digits)
-    big_plain = F.when(
-        n <= exp + 1,
-        F.concat(digits, F.repeat(F.lit("0"), exp + 1 - n), F.lit(".0")),
-    ).otherwise(F.concat(digits.substr(F.lit(1), exp + 1), F.lit("."), digits.substr(exp + 2, F.lit(400))))
-    small_plain = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
-    mantissa = F.when(frac == "0", lead).otherwise(F.concat(lead, F.lit("."), frac))
-    scientific = F.concat(
-        mantissa,
-        F.lit("e"),
-        F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")),
-        F.lpad(F.abs(exp).cast("string"), 2, "0"),
-    )
-    rewritten = F.concat(
-        sign,
-        F.when((exp >= 7) & (exp < 16), big_plain)
-        .when((exp >= -4) & (exp < 0), small_plain)
-        .otherwise(scientific),
+    java = x.cast("string")
+    digit_count = F.length(F.regexp_replace(F.regexp_replace(java, "E.*$", ""), "[^0-9]|^[0.-]+", ""))
+    s = F.when((F.length(java) > 17) & (digit_count >= 17), _shortest_java_text(x)).otherwise(java)
+    magnitude = F.abs(x)
+
+    def plain(scale: int) -> Column:
+        digits = s.try_cast(f"decimal(38,{scale})").cast("string")
+        return F.regexp_replace(F.regexp_replace(digits, "0+$", ""), r"\.$", ".0")
+
+    scientific = F.regexp_replace(
+        F.regexp_replace(F.regexp_replace(s, r"\.0E", "E"), r"E(-?)(\d)$", "E$10$2"), r"E(\d)", "e+$1"
     )
+    scientific = F.regexp_replace(scientific, "E-", "e-")
     return (
         F.when(x.isNull(), F.lit(None).cast("string"))
         .when(F.isnan(x), F.lit("nan"))
         .when(x == float("inf"), F.lit("inf"))
         .when(x == float("-inf"), F.lit("-inf"))
         .when(~s.contains("E"), s)
-        .otherwise(rewritten)
+        .when((magnitude >= 1) & (magnitude < 1e16), plain(20))
+        .when((magnitude >= 1e-4) & (magnitude < 1), plain(25))
+        .otherwise(scientific)
     )
