@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from strata.operators.conform import stringify
 
 # CSV options that keep text exactly: no trimming on write or read, header row,
-# values that span lines allowed.
+# values that span lines allowed.  A missing value is written as an unquoted empty
+# field and an empty text as a quoted one; on read only the unquoted empty field
+# is NULL (the NUL character stands in as the null marker, so "" stays text).
 CSV_WRITE = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 CSV_READ = {
     "header": "true",
@@ -24,6 +26,7 @@ CSV_READ = {
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
     "inferSchema": "false",
+    "nullValue": "\u0000",
 }
 
 
