@@ -49,15 +49,23 @@ def to_int(col: Column | str) -> Column:
     return F.when(~F.isnan(c), c.try_cast("int"))
 
 
-def _token_free(col: Column | str, tokens: Iterable[str]) -> Column:
-    t = strip_space(col)
-    return F.when(~t.isin(list(tokens)), t)
+# Characters trimmed around numbers and times (ASCII white space).
+_EDGE_SPACE = " \t\n\r\f\x0b"
+
+
+def _trimmed(col: Column | str, tokens: Iterable[str]) -> Column:
+    t = F.btrim(_col(col), F.lit(_EDGE_SPACE))
+    extra = [tok for tok in tokens if tok not in NULL_TOKENS]
+    return F.when(~t.isin(extra), t) if extra else t
 
 
 def parse_int_text(col: Column | str, tokens: Iterable[str] = NULL_TOKENS) -> Column:
-    """Text to int through double, so ``'1.0'`` and ``'1.9'`` give 1; tokens and junk give NULL."""
-    as_double = _token_free(col, tokens).try_cast("double")
-    return to_int(as_double)
+    """Text to int through double, so ``'1.0'`` and ``'1.9'`` give 1; tokens and junk give NULL.
+
+    ``'nan'`` parses to NaN and becomes NULL; ``'None'``, ``'NaT'`` and junk do not
+    parse at all, so the standard tokens need no lookup.
+    """
+    return to_int(_trimmed(col, tokens).try_cast("double"))
 
 
 def parse_whole_text(col: Column | str) -> Column:
@@ -69,12 +77,12 @@ def parse_whole_text(col: Column | str) -> Column:
 
 def parse_float_text(col: Column | str, tokens: Iterable[str] = NULL_TOKENS) -> Column:
     """Decimal text to float; tokens, NaN and junk give NULL."""
-    return nan_to_null(_token_free(col, tokens).try_cast("float"))
+    return nan_to_null(_trimmed(col, tokens).try_cast("float"))
 
 
 def parse_timestamp_text(col: Column | str, tokens: Iterable[str] = NULL_TOKENS) -> Column:
     """``YYYY-MM-DD HH:MM:SS`` text to a wall-clock timestamp; ``'NaT'`` and junk give NULL."""
-    return _token_free(col, tokens).try_cast("timestamp_ntz")
+    return _trimmed(col, tokens).try_cast("timestamp_ntz")
 
 
 def _shortest_java_text(x: Column) -> Column:

@@ -213,6 +213,7 @@ def landing_day(df: DataFrame, day: _dt.date | str | None = None, col: str = "in
         day = newest_day(df, col)
         if day is None:
             raise ValueError("no landing day present")
+        return df.where(F.col(col) == F.lit(day))
     if isinstance(day, str):
         day = _dt.date.fromisoformat(day)
     rows = df.where(F.col(col) == F.lit(day))
