@@ -13,6 +13,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 Rule = tuple[str, Column]
 
@@ -27,14 +28,33 @@ def apply_rules(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return df.where(all_rules(rules))
 
 
+def row_digest(df: DataFrame, cols: Sequence[str] | None = None) -> Column:
+    """SHA-256 of a row's values, so whole rows compare by a 32-byte key.
+
+    Values are rendered as JSON of a struct (NULLs stay distinguishable by field
+    name, NaN equals NaN, and -0.0 is folded into 0.0 like Spark's grouping does).
+    Two different rows share a digest only by a SHA-256 collision.
+    """
+    fields = []
+    for f in df.schema.fields:
+        if cols is not None and f.name not in cols:
+            continue
+        c = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, (T.FloatType, T.DoubleType)):
+            c = c + F.lit(0.0).cast(f.dataType)
+        fields.append(c.alias(f.name))
+    return F.unhex(F.sha2(F.to_json(F.struct(*fields)), 256))
+
+
 def duplicate_profile(df: DataFrame) -> DataFrame:
     """``total_rows``, ``distinct_rows`` over all columns (NULL equal to NULL) and
     ``duplicate_rows``.  Nothing is removed.
 
-    Grouping by every column lets each executor collapse its own copies before the
-    shuffle, so a hot group of copies costs one row per partition.
+    Rows are grouped by their digest: the shuffle carries 32 bytes per distinct
+    row and partition instead of every column, and each executor collapses its own
+    copies first, so a hot group of copies costs one row per partition.
     """
-    per_row = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).count()
+    per_row = df.groupBy(row_digest(df).alias("_digest")).count()
     return per_row.agg(
         F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("total_rows"),
         F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),

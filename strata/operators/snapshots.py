@@ -1,7 +1,7 @@
 """Comparisons across landing snapshots.
 
 Each landing day repeats whole months, so what a new day changed is a multiset
-difference of rows.  Rows are compared by grouping on every column (NULL equal
+difference of rows.  Rows are compared by a digest of every column (NULL equal
 to NULL, NaN equal to NaN): each executor collapses its own copies first, so
 large groups of identical rows never meet in one task.
 """
@@ -13,20 +13,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.operators.quality import row_digest
+
 
 def snapshot_changes(df: DataFrame, day_col: str, old_day, new_day, by: str) -> DataFrame:
     """Rows added and removed between two landing days, per ``by`` value.
 
+    Rows are compared by their digest over every column but the day, so only the
+    group key, 32 bytes and two counts per distinct row and partition are shuffled.
+
     Output ``(by, rows_old, rows_new, added, removed)``; ``rows_new - rows_old ==
     added - removed`` holds for every group.  ``old_day`` may be None (no older
     day), in which case every row is added.
     """
     cols = [c for c in df.columns if c != day_col]
     days = [d for d in (old_day, new_day) if d is not None]
-    tagged = df.where(F.col(day_col).isin(days)).select(
-        *[F.col(f"`{c}`") for c in cols], (F.col(day_col) == F.lit(new_day)).alias("_is_new")
+    picked = df.where(F.col(day_col).isin(days))
+    tagged = picked.select(
+        F.col(by), row_digest(picked, cols).alias("_digest"), (F.col(day_col) == F.lit(new_day)).alias("_is_new")
     )
-    per_row = tagged.groupBy(*[F.col(f"`{c}`") for c in cols]).agg(
+    per_row = tagged.groupBy(by, "_digest").agg(
         F.count_if(~F.col("_is_new")).alias("_n_old"), F.count_if(F.col("_is_new")).alias("_n_new")
     )
     diff = F.col("_n_new") - F.col("_n_old")

@@ -20,25 +20,34 @@ from strata.session import reliable_checkpoint
 BROADCAST_MAX_ROWS = 200_000
 
 
-def number_rows(df: DataFrame, order_by: Sequence[Column], name: str) -> DataFrame:
-    """Add ``name`` = 1..n, gap-free, in the total order ``order_by``.
+def number_rows(df: DataFrame, order_by: Sequence[Column], name: str, within: Sequence[str] = ()) -> DataFrame:
+    """Add ``name`` = 1..n, gap-free, in the total order ``order_by`` (restarting
+    for each value of the ``within`` columns).
 
     The ordered rows are range-partitioned by ``orderBy`` and written to the shared
     checkpoint folder, so their partitions are fixed.  Each partition's size and
-    first row id then give its offset (one small row per partition, broadcast),
-    and every row is numbered where it lies: no single task ever holds all rows.
+    first row id then give its offset (one small row per partition and group,
+    broadcast), and every row is numbered where it lies: no single task ever holds
+    all rows.
     """
-    ordered = reliable_checkpoint(df.orderBy(*order_by))
+    groups = [F.col(c) for c in within]
+    ordered = reliable_checkpoint(df.orderBy(*groups, *order_by))
     with_id = ordered.withColumn("_rid", F.monotonically_increasing_id()).withColumn(
         "_part", F.shiftright("_rid", 33)
     )
-    sizes = with_id.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_first"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    numbered = with_id.join(F.broadcast(offsets), "_part").withColumn(
+    keys = ["_part", *within]
+    sizes = with_id.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_first"))
+    before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*keys, "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    alias = {k: f"_off{i}" for i, k in enumerate(keys)}
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(alias[k]))
+    renamed = offsets.select(*[F.col(k).alias(a) for k, a in alias.items()], "_first", "_before")
+    numbered = with_id.join(F.broadcast(renamed), cond).withColumn(
         name, (F.col("_before") + F.col("_rid") - F.col("_first") + 1).cast("int")
     )
-    return numbered.drop("_rid", "_part", "_first", "_before")
+    return numbered.drop("_rid", "_part", "_first", "_before", *alias.values())
 
 
 def dimension(df: DataFrame, key: str, attrs: Sequence[str], sk: str) -> DataFrame:

@@ -289,9 +289,8 @@ def dim_calendar(spark: SparkSession, root: str) -> DataFrame:
 
 def labelled(fact: DataFrame, business: DataFrame) -> DataFrame:
     """Fact rows with the labels of the four coded dimensions attached."""
-    dims = []
-    for table, _sk, code, label in taxi.CODED_DIMENSIONS:
-        dims.append((taxi.code_labels(business, table), code, code, {label: label}))
+    tables, _bounds = taxi.coded_dimensions(business)
+    dims = [(tables[table], code, code, {label: label}) for table, _sk, code, label in taxi.CODED_DIMENSIONS]
     return star.star_join(fact, dims)
 
 

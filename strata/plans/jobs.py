@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import questions, sqlstar
+from strata.operators.star import dim_calendar
 from strata.plans import taxi
 from strata.session import read_table, work_dir
 from strata.sources import catalog, lake
@@ -40,12 +41,10 @@ def trusted_zones_job(landed: DataFrame, out_root: str) -> DataFrame:
 
 def star_tables(trusted: DataFrame, zones: DataFrame) -> dict[str, DataFrame]:
     """The fact and six dimensions; dimensions and calendar come from unfiltered trips."""
-    business = taxi.business_trips(trusted)
-    tables = {FACT: taxi.fact_from_trusted(trusted)}
-    for table, _sk, _code, _label in taxi.CODED_DIMENSIONS:
-        tables[table] = taxi.coded_dimension(business, table)
+    dims, bounds = taxi.coded_dimensions(taxi.business_trips(trusted))
+    tables = {FACT: taxi.fact_from_trusted(trusted), **dims}
     tables["dim_zona"] = taxi.zone_dimension(zones)
-    tables["dim_calendario"] = taxi.calendar(business)
+    tables["dim_calendario"] = dim_calendar(bounds)
     return tables
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from strata.functions.codes import decode
 from strata.operators.conform import conform, rename_columns
 from strata.operators.quality import Rule, apply_rules
-from strata.operators.star import calendar_bounds, dim_calendar, dimension, lookup_dimension
+from strata.operators.star import calendar_bounds, dim_calendar, dimension, lookup_dimension, number_rows
 from strata.session import read_table
 
 # Trusted trip columns in stored order with their target kinds.
@@ -285,6 +285,48 @@ def coded_dimension(business: DataFrame, which: str) -> DataFrame:
     raise KeyError(which)
 
 
+def coded_dimensions(business: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
+    """All four coded dimensions and the calendar bounds from one pass over the trips.
+
+    Grouping sets collect every dimension's distinct (code, label) pairs and the
+    global pickup and drop-off extent in a single aggregation; the small result is
+    numbered once for all dimensions.  Returns the dimensions by table name and a
+    one-row ``(dt_inicio, dt_fim)`` frame.
+    """
+    pairs = [[code, label] for _t, _sk, code, label in CODED_DIMENSIONS]
+    cols = [c for pair in pairs for c in pair]
+    agg = business.groupingSets([*pairs, []], *cols).agg(
+        F.grouping_id(*cols).alias("_gid"), F.min(PICKUP).alias("_lo"), F.max(DROPOFF).alias("_hi")
+    )
+    n = len(cols)
+    which = None
+    for i, (table, _sk, code, label) in enumerate(CODED_DIMENSIONS):
+        grouped = {cols.index(code), cols.index(label)}
+        gid = sum(1 << (n - 1 - j) for j in range(n) if j not in grouped)
+        cond = F.col("_gid") == gid
+        which = F.when(cond, F.lit(table)) if which is None else which.when(cond, F.lit(table))
+    tagged = agg.withColumn("_dim", which)
+    stacked = tagged.where(F.col("_dim").isNotNull()).select(
+        "_dim",
+        F.coalesce(*[F.col(c) for _t, _sk, c, _l in CODED_DIMENSIONS if c != "fl_transmissao"]).alias("_int_code"),
+        F.col("fl_transmissao").alias("_text_code"),
+        F.coalesce(*[F.col(lbl) for _t, _sk, _c, lbl in CODED_DIMENSIONS]).alias("_label"),
+    )
+    order = [F.col(c).asc_nulls_first() for c in ("_int_code", "_text_code", "_label")]
+    numbered = number_rows(stacked, order, "_sk", within=["_dim"])
+    dims = {}
+    for table, sk, code, label in CODED_DIMENSIONS:
+        source = "_text_code" if code == "fl_transmissao" else "_int_code"
+        dims[table] = numbered.where(F.col("_dim") == table).select(
+            F.col("_sk").alias(sk), F.col(source).alias(code), F.col("_label").alias(label)
+        )
+    overall = tagged.where(F.col("_dim").isNull()).select(
+        F.make_date(F.year("_lo"), F.lit(1), F.lit(1)).alias("dt_inicio"),
+        F.make_date(F.year("_hi"), F.lit(12), F.lit(31)).alias("dt_fim"),
+    )
+    return dims, overall
+
+
 def code_labels(business: DataFrame, which: str) -> DataFrame:
     """Distinct (code, label) pairs of a coded dimension, without surrogate keys."""
     for table, _sk, code, label in CODED_DIMENSIONS:
