@@ -22,6 +22,10 @@ def duck_rows(sql: str, root: str) -> tuple[list[str], list[tuple]]:
 
 
 def _norm(v):
+    if hasattr(v, "asDict"):
+        return {k: _norm(x) for k, x in v.asDict(recursive=False).items()}
+    if isinstance(v, dict):
+        return {k: _norm(x) for k, x in v.items()}
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)
