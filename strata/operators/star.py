@@ -142,9 +142,11 @@ def star_join(fact: DataFrame, dims: Sequence[tuple[DataFrame, str, str, dict[st
 def role_join(fact: DataFrame, dim: DataFrame, dim_key: str, roles: dict[str, str], attrs: Sequence[str]) -> DataFrame:
     """Use one dimension in several roles: ``roles`` maps a fact key to the suffix of
     the attached columns (``attr + '_' + suffix``).  Unknown ids keep NULL labels."""
+    small = checked_broadcast(dim.select(dim_key, *attrs))
     out = fact
     for fact_key, suffix in roles.items():
-        out = attach(out, dim, fact_key, dim_key, {a: f"{a}_{suffix}" for a in attrs})
+        role = small.select(F.col(dim_key).alias("_dk"), *[F.col(a).alias(f"{a}_{suffix}") for a in attrs])
+        out = out.join(role, F.col(fact_key).eqNullSafe(F.col("_dk")), "left").drop("_dk")
     return out
 
 

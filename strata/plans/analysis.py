@@ -15,6 +15,7 @@ from strata.operators import quality
 from strata.operators.metrics import mean_by, mean_of_means
 from strata.operators.snapshots import line_history, off_period_rows
 from strata.operators.snapshots import snapshot_changes as _snapshot_changes
+from strata.operators.timeparts import in_month, month_range
 from strata.plans import taxi
 from strata.session import read_table
 
@@ -52,9 +53,8 @@ def hourly_passenger_means(fact: DataFrame, year: int = 2023, month: int = 5) ->
 
     The month is a half-open range on the raw timestamp so it reaches the scan.
     """
-    start = F.make_timestamp_ntz(F.lit(year), F.lit(month), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
-    in_month = fact.where((F.col(taxi.PICKUP) >= start) & (F.col(taxi.PICKUP) < F.add_months(start, 1).cast("timestamp_ntz")))
-    return mean_by(in_month, {"hora": F.hour(taxi.PICKUP)}, "qt_passageiros", "media_qt_passageiros")
+    month_rows = in_month(fact, taxi.PICKUP, year, month)
+    return mean_by(month_rows, {"hora": F.hour(taxi.PICKUP)}, "qt_passageiros", "media_qt_passageiros")
 
 
 def hourly_avg_passengers_may(spark: SparkSession, root: str) -> DataFrame:
@@ -137,9 +137,40 @@ def analysis_report(business: DataFrame) -> DataFrame:
     Sections: ``profile`` (rows, distinct rows, NULLs, pickup extent as epoch
     seconds), ``audit`` (the cleaning audit), ``q1`` (monthly means, key
     ``YYYY-MM``, and their unweighted mean) and ``q2`` (May mean passengers by
-    hour).  Every part is a small aggregate of the same trusted trips.
+    hour).  Three passes over the trips: one global aggregate for the profile and
+    the audit, one digest grouping for duplicates, and one grouping by (year,
+    month, hour) of cleaned trips from which both questions are re-aggregated
+    exactly (sums and counts, not means of means).
     """
-    fact = quality.apply_rules(business, taxi.sanity_rules()).select(*taxi.FACT_COLUMNS)
+    rules = taxi.sanity_rules()
+    kept = quality.all_rules(rules)
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    null_cols = [taxi.PICKUP, taxi.DROPOFF, "vl_total", "qt_passageiros"]
+    overall = business.agg(
+        F.count(F.lit(1)).alias("total_rows"),
+        *[F.count_if(F.col(c).isNull()).alias(f"nulls_{c}") for c in null_cols],
+        F.timestamp_diff("SECOND", epoch, F.min(taxi.PICKUP)).alias("first_pickup_epoch"),
+        F.timestamp_diff("SECOND", epoch, F.max(taxi.DROPOFF)).alias("last_dropoff_epoch"),
+        F.count_if(kept).alias("depois"),
+    )
+    overall = overall.withColumns(
+        {
+            "antes": F.col("total_rows"),
+            "removidos": F.col("total_rows") - F.col("depois"),
+            "perc_removido": F.bround((F.col("total_rows") - F.col("depois")) * 100.0 / F.greatest(F.col("total_rows"), F.lit(1)), 4),
+        }
+    )
+    dup = quality.duplicate_profile(business)
+    cells = quality.apply_rules(business, rules).groupBy(
+        F.year(taxi.PICKUP).alias("ano"), F.month(taxi.PICKUP).alias("mes"), F.hour(taxi.PICKUP).alias("hora"),
+        month_range(taxi.PICKUP, 2023, 5).alias("may"),
+    ).agg(
+        F.sum(F.col("vl_total").cast("double")).alias("s_total"), F.count("vl_total").alias("n_total"),
+        F.sum(F.col("qt_passageiros").cast("double")).alias("s_pass"), F.count("qt_passageiros").alias("n_pass"),
+    )
+    q1 = cells.groupBy("ano", "mes").agg((F.sum("s_total") / F.sum("n_total")).alias("media_vl_total"))
+    q1_all = q1.agg(F.avg("media_vl_total").alias("media_geral_vl_total"))
+    q2 = cells.where("may").groupBy("hora").agg((F.sum("s_pass") / F.sum("n_pass")).alias("media_qt_passageiros"))
 
     def rows(section: str, df: DataFrame, key, metrics: dict) -> DataFrame:
         parts = [
@@ -150,22 +181,11 @@ def analysis_report(business: DataFrame) -> DataFrame:
         return df.select(F.inline(F.array(*parts)))
 
     none = F.lit(None).cast("string")
-    dup = quality.duplicate_profile(business)
-    nulls = quality.null_counts(business, [taxi.PICKUP, taxi.DROPOFF, "vl_total", "qt_passageiros"])
-    extent = quality.time_extent(business, taxi.PICKUP, taxi.DROPOFF)
-    audit = quality.cleaning_audit(business, taxi.sanity_rules())
-    q1 = monthly_fare_means(fact)
-    q1_all = mean_of_means(q1, "media_vl_total", "media_geral_vl_total")
-    q2 = hourly_passenger_means(fact)
+    profile = ["total_rows", *[f"nulls_{c}" for c in null_cols], "first_pickup_epoch", "last_dropoff_epoch"]
     parts = [
-        rows("profile", dup, none, {c: F.col(c) for c in dup.columns}),
-        rows("profile", nulls, none, {f"nulls_{c}": F.col(c) for c in nulls.columns}),
-        rows("profile", extent, none, {
-            "total_rows": F.col("total_rows"),
-            "first_pickup_epoch": F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), F.col("first_pickup")),
-            "last_dropoff_epoch": F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), F.col("last_dropoff")),
-        }),
-        rows("audit", audit, none, {c: F.col(c) for c in audit.columns}),
+        rows("profile", overall, none, {c: F.col(c) for c in profile}),
+        rows("profile", dup, none, {c: F.col(c) for c in ("distinct_rows", "duplicate_rows")}),
+        rows("audit", overall, none, {c: F.col(c) for c in ("antes", "depois", "removidos", "perc_removido")}),
         rows("q1", q1, F.format_string("%04d-%02d", "ano", "mes"), {"media_vl_total": F.col("media_vl_total")}),
         rows("q1", q1_all, none, {"media_geral_vl_total": F.col("media_geral_vl_total")}),
         rows("q2", q2, F.col("hora").cast("string"), {"media_qt_passageiros": F.col("media_qt_passageiros")}),

@@ -102,3 +102,27 @@ def test_line_history_flags_changes(spark):
     assert out[(1, d[0])].changed is False and out[(1, d[1])].changed is False and out[(1, d[2])].changed is True
     assert out[(1, d[1])].lines == 2 and out[(1, d[1])].variants == 1
     assert out[(None, d[1])].changed is False
+
+
+def test_report_answers_equal_the_question_queries(spark, sf_mid):
+    report = analysis.trip_analysis_report(spark, sf_mid).collect()
+    q1 = {r.key: r.value for r in report if r.section == "q1" and r.key}
+    expected = {f"{r.ano:04d}-{r.mes:02d}": r.media_vl_total for r in analysis.monthly_avg_fare(spark, sf_mid).collect()}
+    assert q1.keys() == expected.keys() and all(abs(q1[k] - expected[k]) < 1e-9 for k in q1)
+    q2 = {int(r.key): r.value for r in report if r.section == "q2"}
+    hours = {r.hora: r.media_qt_passageiros for r in analysis.hourly_avg_passengers_may(spark, sf_mid).collect()}
+    assert q2.keys() == hours.keys() and all(abs(q2[h] - hours[h]) < 1e-9 for h in q2)
+    audit = {r.metric: r.value for r in report if r.section == "audit"}
+    row = analysis.cleaning_audit(spark, sf_mid).first()
+    assert (audit["antes"], audit["depois"], audit["perc_removido"]) == (row.antes, row.depois, row.perc_removido)
+
+
+def test_time_parts_and_month_slice(spark):
+    from strata.operators.timeparts import in_month, with_time_parts
+
+    rows = [(dt.datetime(2023, 5, 1, 0, 0),), (dt.datetime(2023, 5, 31, 23, 59, 59),), (dt.datetime(2023, 6, 1),), (None,)]
+    df = spark.createDataFrame(rows, "ts timestamp_ntz")
+    may = in_month(df, "ts", 2023, 5)
+    assert may.count() == 2
+    parts = with_time_parts(may, "ts").orderBy("ts").collect()
+    assert [(r.ano, r.mes, r.hora) for r in parts] == [(2023, 5, 0), (2023, 5, 23)]
