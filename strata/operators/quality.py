@@ -29,29 +29,33 @@ def apply_rules(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def row_digest(df: DataFrame, cols: Sequence[str] | None = None) -> Column:
-    """SHA-256 of a row's values, so whole rows compare by a 32-byte key.
+    """A 128-bit fingerprint of a row's values, so whole rows compare by a small key.
 
-    Values are rendered as JSON of a struct (NULLs stay distinguishable by field
-    name, NaN equals NaN, and -0.0 is folded into 0.0 like Spark's grouping does).
-    Two different rows share a digest only by a SHA-256 collision.
+    Two 64-bit xxHash values over the columns in opposite orders, each column
+    followed by its NULL flag (so a NULL never aliases another column's value);
+    -0.0 is folded into 0.0 and NaN equals NaN, as in Spark's grouping.  Rows
+    with different values share a fingerprint with probability about
+    n^2 / 2^129 for n distinct rows (below 1e-14 at a trillion rows).
     """
-    fields = []
+    parts = []
     for f in df.schema.fields:
         if cols is not None and f.name not in cols:
             continue
         c = F.col(f"`{f.name}`")
         if isinstance(f.dataType, (T.FloatType, T.DoubleType)):
             c = c + F.lit(0.0).cast(f.dataType)
-        fields.append(c.alias(f.name))
-    return F.unhex(F.sha2(F.to_json(F.struct(*fields)), 256))
+        parts.append((c, c.isNull()))
+    forward = [x for pair in parts for x in pair]
+    backward = [x for pair in reversed(parts) for x in pair]
+    return F.struct(F.xxhash64(*forward).alias("h1"), F.xxhash64(F.lit(1), *backward).alias("h2"))
 
 
 def duplicate_profile(df: DataFrame) -> DataFrame:
     """``total_rows``, ``distinct_rows`` over all columns (NULL equal to NULL) and
     ``duplicate_rows``.  Nothing is removed.
 
-    Rows are grouped by their digest: the shuffle carries 32 bytes per distinct
-    row and partition instead of every column, and each executor collapses its own
+    Rows are grouped by their fingerprint: the shuffle carries 16 bytes per
+    distinct row and partition instead of every column, and each executor collapses its own
     copies first, so a hot group of copies costs one row per partition.
     """
     per_row = df.groupBy(row_digest(df).alias("_digest")).count()

@@ -1,7 +1,7 @@
 """Comparisons across landing snapshots.
 
 Each landing day repeats whole months, so what a new day changed is a multiset
-difference of rows.  Rows are compared by a digest of every column (NULL equal
+difference of rows.  Rows are compared by a fingerprint of every column (NULL equal
 to NULL, NaN equal to NaN): each executor collapses its own copies first, so
 large groups of identical rows never meet in one task.
 """
@@ -19,8 +19,8 @@ from strata.operators.quality import row_digest
 def snapshot_changes(df: DataFrame, day_col: str, old_day, new_day, by: str) -> DataFrame:
     """Rows added and removed between two landing days, per ``by`` value.
 
-    Rows are compared by their digest over every column but the day, so only the
-    group key, 32 bytes and two counts per distinct row and partition are shuffled.
+    Rows are compared by their fingerprint over every column but the day, so only
+    the group key, 16 bytes and two counts per distinct row and partition are shuffled.
 
     Output ``(by, rows_old, rows_new, added, removed)``; ``rows_new - rows_old ==
     added - removed`` holds for every group.  ``old_day`` may be None (no older
