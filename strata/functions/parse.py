@@ -8,11 +8,17 @@ cell cannot fail a job under ANSI mode.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterable
 
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Executors may not have this package installed: ship its helpers with the tasks.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Text that stands for a missing value in landed text files (pandas renderings of
 # NaN, None and NaT), compared after trimming.
 NULL_TOKENS = ("nan", "NaN", "None", "NaT", "")
@@ -85,18 +91,8 @@ def parse_timestamp_text(col: Column | str, tokens: Iterable[str] = NULL_TOKENS)
     return _trimmed(col, tokens).try_cast("timestamp_ntz")
 
 
-def _shortest_java_text(x: Column) -> Column:
-    """Java-style text of a double with the fewest significant digits that read back
-    to the same double (Java 17 sometimes prints 17 or 18 digits where 16 suffice)."""
-    picked = None
-    for digits in (15, 16, 17):
-        candidate = F.format_string(f"%.{digits - 1}e", x)
-        cond = candidate.try_cast("double") == x
-        picked = F.when(cond, candidate) if picked is None else picked.when(cond, candidate)
-    picked = picked.otherwise(F.format_string("%.16e", x))
-    mantissa = F.regexp_replace(F.regexp_extract(picked, r"^(-?[0-9]\.[0-9]*?)0*e", 1), r"\.$", ".0")
-    exponent = F.regexp_extract(picked, r"e([+-][0-9]+)$", 1).try_cast("int")
-    return F.concat(mantissa, F.lit("E"), exponent.cast("string"))
+def _repr_doubles(values: pd.Series) -> pd.Series:
+    return values.map(lambda v: None if v is None or pd.isna(v) else repr(float(v)))
 
 
 def float_text(col: Column | str) -> Column:
@@ -108,15 +104,16 @@ def float_text(col: Column | str) -> Column:
     two-digit exponent (``1e-05``, ``1.5e+16``).  NaN and infinities become
     ``nan``, ``inf`` and ``-inf``.
 
-    Values that need all 17 significant digits always read back to the same
-    double, but their last digit may differ from Python's in near-tie cases;
-    subnormal values keep Java's digits.
+    Java may print 17 or more significant digits where fewer suffice, and prints
+    subnormals differently; those rare values (only they) are rendered by
+    Python's own ``repr`` in an Arrow-batched helper, the others reach it as NULL.
     """
     x = _col(col).cast("double")
-    java = x.cast("string")
-    digit_count = F.length(F.regexp_replace(F.regexp_replace(java, "E.*$", ""), "[^0-9]|^[0.-]+", ""))
-    s = F.when((F.length(java) > 17) & (digit_count >= 17), _shortest_java_text(x)).otherwise(java)
+    s = x.cast("string")
     magnitude = F.abs(x)
+    digit_count = F.length(F.regexp_replace(F.regexp_replace(s, "E.*$", ""), "[^0-9]|^[0.-]+", ""))
+    needs_python = ((F.length(s) > 17) & (digit_count >= 17)) | ((magnitude < 2.2250738585072014e-308) & (x != 0))
+    python_repr = F.pandas_udf(_repr_doubles, "string")(F.when(needs_python, x))
 
     def plain(scale: int) -> Column:
         digits = s.try_cast(f"decimal(38,{scale})").cast("string")
@@ -131,6 +128,7 @@ def float_text(col: Column | str) -> Column:
         .when(F.isnan(x), F.lit("nan"))
         .when(x == float("inf"), F.lit("inf"))
         .when(x == float("-inf"), F.lit("-inf"))
+        .when(needs_python, python_repr)
         .when(~s.contains("E"), s)
         .when((magnitude >= 1) & (magnitude < 1e16), plain(20))
         .when((magnitude >= 1e-4) & (magnitude < 1), plain(25))

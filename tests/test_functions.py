@@ -53,10 +53,10 @@ def test_float_text_matches_python_repr(spark):
         assert text == repr(v), (v, text)
 
 
-def test_float_text_round_trips_full_precision_values(spark):
+def test_float_text_matches_repr_at_full_precision(spark):
     rng = random.Random(11)
-    values = [rng.uniform(-1, 1) * 10 ** rng.uniform(-10, 20) for _ in range(500)]
+    values = [rng.uniform(-1, 1) * 10 ** rng.uniform(-10, 20) for _ in range(500)] + [5e-324, -2.5e-310]
     df = spark.createDataFrame([(v,) for v in values], "x double")
     for v, text in df.select("x", float_text("x")).collect():
-        assert float(text) == v, (v, text)
+        assert text == repr(v), (v, text)
         assert _significant_digits(float(text)) <= 17
