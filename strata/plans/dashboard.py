@@ -330,3 +330,52 @@ def slice_fact_by_borough(spark: SparkSession, root: str, borough: str | None =
         top = labels.groupBy("ds_distrito").count().orderBy(F.col("count").desc(), "ds_distrito").first()
         borough = top[0] if top else ""
     return slice_by_borough(taxi.load_fact(spark, root), zones, borough)
+
+
+# Measures that stay meaningful inside one month (per-month ratios are the totals there).
+MONTHLY_MEASURES = [
+    "receita_total", "corridas", "passageiros", "duracao_media_min", "receita_por_corrida", "gorjeta_total",
+    "gorjeta_media", "passageiros_por_corrida", "receita_por_passageiro", "distancia_total", "distancia_por_corrida",
+    "distancia_por_passageiro",
+]
+
+
+def monthly_kpis(fact: DataFrame) -> DataFrame:
+    """Every dashboard measure per pickup (year, month): the pages' figures for a month filter."""
+    every = measures()
+    out = metrics.measure(
+        fact, {m: every[m] for m in MONTHLY_MEASURES}, [F.year(PICKUP).alias("ano"), F.month(PICKUP).alias("mes")]
+    )
+    return out.withColumns({c: F.coalesce(F.col(c), F.lit(0)).cast("bigint") for c in ("corridas", "passageiros")})
+
+
+def kpi_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Dashboard measures for each month of cleaned trips."""
+    return monthly_kpis(taxi.load_fact(spark, root))
+
+
+def borough_flows(fact: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips, revenue and mean distance between pickup and drop-off boroughs.
+
+    Trips are first reduced to one row per (pickup zone, drop-off zone) pair with
+    sums and counts; boroughs are attached to those pairs and the pairs rolled up,
+    so the means are exact and the join touches one row per pair.
+    """
+    pairs = fact.groupBy("cd_zona_embarque", "cd_zona_desembarque").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum(_d("vl_total")).alias("_r"),
+        F.sum(_d("vl_distancia_mi")).alias("_d"),
+        F.count("vl_distancia_mi").alias("_dn"),
+    )
+    roles = {"cd_zona_embarque": "embarque", "cd_zona_desembarque": "desembarque"}
+    named = star.role_join(pairs, taxi.zone_labels(zones), "cd_zona", roles, ["ds_distrito"])
+    return named.groupBy("ds_distrito_embarque", "ds_distrito_desembarque").agg(
+        F.sum("_n").cast("bigint").alias("corridas"),
+        F.sum("_r").alias("receita"),
+        F.try_divide(F.sum("_d"), F.sum("_dn").cast("double")).alias("distancia_media"),
+    )
+
+
+def borough_flow_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Trips between pickup and drop-off boroughs (NULL for zones missing from the lookup)."""
+    return borough_flows(taxi.load_fact(spark, root), taxi.load_zones(spark, root))
