@@ -19,7 +19,6 @@ from strata.sources import warehouse as wh
 TRUSTED_TRIPS = "taxi_trips"
 TRUSTED_ZONES = "taxi_zones"
 FACT = "ft_corrida_taxi"
-STAR_ORDER = ["ft_corrida_taxi", "dim_empresa", "dim_tarifa", "dim_pagamento", "dim_transmissao", "dim_zona", "dim_calendario"]
 
 
 def trusted_trips_job(landed: DataFrame, out_root: str, day=None, text: bool = False) -> DataFrame:
@@ -80,11 +79,6 @@ def build_refined_star(spark: SparkSession, root: str, out: str | None = None) -
     return lake.row_counts(spark, build_star(spark, root, out))
 
 
-def written_refined_table(spark: SparkSession, root: str, table: str, out: str | None = None) -> DataFrame:
-    """Build the star and return one written refined table read back."""
-    return spark.read.parquet(build_star(spark, root, out)[table])
-
-
 def fact_trips_table(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The refined fact, written to the refined layer and read back."""
     target = out or work_dir(spark, "lake")

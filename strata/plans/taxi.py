@@ -327,14 +327,6 @@ def coded_dimensions(business: DataFrame) -> tuple[dict[str, DataFrame], DataFra
     return dims, overall
 
 
-def code_labels(business: DataFrame, which: str) -> DataFrame:
-    """Distinct (code, label) pairs of a coded dimension, without surrogate keys."""
-    for table, _sk, code, label in CODED_DIMENSIONS:
-        if table == which:
-            return business.select(code, label).distinct()
-    raise KeyError(which)
-
-
 def calendar(business: DataFrame) -> DataFrame:
     """``dim_calendario`` spanning the years of all trusted pickups and drop-offs."""
     return dim_calendar(calendar_bounds(business, PICKUP, DROPOFF))

@@ -68,3 +68,8 @@ def test_daily_run_is_repeatable(spark):
     assert ("refined", "ft_corrida_taxi", sum(10 + m for m in range(1, 6))) in first
     landed = [p for p in os.listdir(f"{root}/lake/landing/trips") if p.startswith("year=")]
     assert landed == ["year=2023"]
+    report = jobs.register_landing(spark, f"{root}/lake/landing", f"{root}/lake")
+    assert {r.table_name for r in report.collect()} == {"trips", "zones"}
+    assert spark.table("landing.trips").count() == sum(10 + m for m in range(1, 6))
+    assert spark.table("landing.zones").count() == 3
+    assert [r.column_name for r in report.where("table_name = 'zones'").orderBy("position").collect()][-3:] == ["year", "month", "day"]
