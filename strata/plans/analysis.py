@@ -8,7 +8,7 @@ the newest landing day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import quality
@@ -135,7 +135,8 @@ def analysis_report(business: DataFrame) -> DataFrame:
     """The whole analysis as one long table ``(section, metric, key, value)``.
 
     Sections: ``profile`` (rows, distinct rows, NULLs, pickup extent as epoch
-    seconds), ``audit`` (the cleaning audit), ``q1`` (monthly means, key
+    seconds), ``describe`` (count, mean, sample standard deviation, min and max of
+    each numeric column, key = column), ``audit`` (the cleaning audit), ``q1`` (monthly means, key
     ``YYYY-MM``, and their unweighted mean) and ``q2`` (May mean passengers by
     hour).  Three passes over the trips: one global aggregate for the profile and
     the audit, one digest grouping for duplicates, and one grouping by (year,
@@ -146,7 +147,13 @@ def analysis_report(business: DataFrame) -> DataFrame:
     kept = quality.all_rules(rules)
     epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
     null_cols = [taxi.PICKUP, taxi.DROPOFF, "vl_total", "qt_passageiros"]
+    stats = []
+    for i, c in enumerate(NUMERIC_COLUMNS):
+        x = F.col(c).cast("double")
+        stats += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"mean{i}"), F.stddev_samp(x).alias(f"sd{i}"),
+                  F.min(x).alias(f"min{i}"), F.max(x).alias(f"max{i}")]
     overall = business.agg(
+        *stats,
         F.count(F.lit(1)).alias("total_rows"),
         *[F.count_if(F.col(c).isNull()).alias(f"nulls_{c}") for c in null_cols],
         F.timestamp_diff("SECOND", epoch, F.min(taxi.PICKUP)).alias("first_pickup_epoch"),
@@ -172,23 +179,28 @@ def analysis_report(business: DataFrame) -> DataFrame:
     q1_all = q1.agg(F.avg("media_vl_total").alias("media_geral_vl_total"))
     q2 = cells.where("may").groupBy("hora").agg((F.sum("s_pass") / F.sum("n_pass")).alias("media_qt_passageiros"))
 
-    def rows(section: str, df: DataFrame, key, metrics: dict) -> DataFrame:
-        parts = [
-            F.struct(F.lit(section).alias("section"), F.lit(m).alias("metric"), key.alias("key"),
-                     expr.cast("double").alias("value"))
-            for m, expr in metrics.items()
-        ]
-        return df.select(F.inline(F.array(*parts)))
+    def cell(section: str, metric: str, key, value) -> Column:
+        return F.struct(
+            F.lit(section).alias("section"), F.lit(metric).alias("metric"), key.alias("key"),
+            value.cast("double").alias("value"),
+        )
+
+    def rows(df: DataFrame, cells: list) -> DataFrame:
+        return df.select(F.inline(F.array(*cells)))
 
     none = F.lit(None).cast("string")
     profile = ["total_rows", *[f"nulls_{c}" for c in null_cols], "first_pickup_epoch", "last_dropoff_epoch"]
+    overall_cells = [cell("profile", c, none, F.col(c)) for c in profile]
+    overall_cells += [cell("audit", c, none, F.col(c)) for c in ("antes", "depois", "removidos", "perc_removido")]
+    for i, c in enumerate(NUMERIC_COLUMNS):
+        for metric, col in (("n", f"n{i}"), ("mean", f"mean{i}"), ("stddev", f"sd{i}"), ("min", f"min{i}"), ("max", f"max{i}")):
+            overall_cells.append(cell("describe", metric, F.lit(c), F.col(col)))
     parts = [
-        rows("profile", overall, none, {c: F.col(c) for c in profile}),
-        rows("profile", dup, none, {c: F.col(c) for c in ("distinct_rows", "duplicate_rows")}),
-        rows("audit", overall, none, {c: F.col(c) for c in ("antes", "depois", "removidos", "perc_removido")}),
-        rows("q1", q1, F.format_string("%04d-%02d", "ano", "mes"), {"media_vl_total": F.col("media_vl_total")}),
-        rows("q1", q1_all, none, {"media_geral_vl_total": F.col("media_geral_vl_total")}),
-        rows("q2", q2, F.col("hora").cast("string"), {"media_qt_passageiros": F.col("media_qt_passageiros")}),
+        rows(overall, overall_cells),
+        rows(dup, [cell("profile", c, none, F.col(c)) for c in ("distinct_rows", "duplicate_rows")]),
+        rows(q1, [cell("q1", "media_vl_total", F.format_string("%04d-%02d", "ano", "mes"), F.col("media_vl_total"))]),
+        rows(q1_all, [cell("q1", "media_geral_vl_total", none, F.col("media_geral_vl_total"))]),
+        rows(q2, [cell("q2", "media_qt_passageiros", F.col("hora").cast("string"), F.col("media_qt_passageiros"))]),
     ]
     out = parts[0]
     for p in parts[1:]:

@@ -112,6 +112,11 @@ def test_report_answers_equal_the_question_queries(spark, sf_mid):
     q2 = {int(r.key): r.value for r in report if r.section == "q2"}
     hours = {r.hora: r.media_qt_passageiros for r in analysis.hourly_avg_passengers_may(spark, sf_mid).collect()}
     assert q2.keys() == hours.keys() and all(abs(q2[h] - hours[h]) < 1e-9 for h in q2)
+    described = {(r.key, r.metric): r.value for r in report if r.section == "describe"}
+    for r in analysis.describe_trip_columns(spark, sf_mid).collect():
+        for metric in ("n", "mean", "stddev", "min", "max"):
+            a, b = described[(r.column_name, metric)], getattr(r, metric)
+            assert (a is None and b is None) or abs(a - b) <= 1e-9 * max(1.0, abs(b))
     audit = {r.metric: r.value for r in report if r.section == "audit"}
     row = analysis.cleaning_audit(spark, sf_mid).first()
     assert (audit["antes"], audit["depois"], audit["perc_removido"]) == (row.antes, row.depois, row.perc_removido)
