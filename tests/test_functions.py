@@ -1,7 +1,6 @@
 import math
 import random
 
-from pyspark.sql import functions as F
 
 from strata.functions import decode, float_text, parse_float_text, parse_int_text, parse_timestamp_text, strip_space
 from strata.functions.parse import parse_whole_text

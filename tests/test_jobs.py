@@ -2,7 +2,6 @@ import datetime as dt
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 
 from strata.plans import jobs, taxi
 from strata.sources import lake
@@ -17,6 +16,7 @@ TRIP_COLS = (
 
 
 def _trips(spark, n, month, fare):
+    """Made-up trips of one month, all passing the cleaning rules."""
     rows = []
     for i in range(n):
         start = dt.datetime(2023, month, 1 + i % 27, i % 24, 0, 0)
