@@ -119,23 +119,32 @@ def attach(
     dim_key: str,
     take: dict[str, str],
     max_rows: int = BROADCAST_MAX_ROWS,
+    checked: bool | None = None,
 ) -> DataFrame:
     """Left-join ``dim`` on ``fact_key <=> dim_key`` (NULL matches NULL) and add the
     dimension columns ``take`` (dimension name -> output name).
 
     The dimension must hold one row per key, so the fact's row count is unchanged.
+    ``checked`` tells that the caller already materialised the dimension and
+    measured it: True broadcasts it, False joins by shuffle; by default it is
+    materialised and measured here.
     """
     picked = dim.select(F.col(dim_key).alias("_dk"), *[F.col(src).alias(dst) for src, dst in take.items()])
-    small = checked_broadcast(picked, max_rows)
+    if checked is None:
+        small = checked_broadcast(picked, max_rows)
+    else:
+        small = F.broadcast(picked) if checked else picked
     key = F.col(fact_key) if isinstance(fact_key, str) else fact_key
     return fact.join(small, key.eqNullSafe(F.col("_dk")), "left").drop("_dk")
 
 
-def star_join(fact: DataFrame, dims: Sequence[tuple[DataFrame, str, str, dict[str, str]]]) -> DataFrame:
+def star_join(
+    fact: DataFrame, dims: Sequence[tuple[DataFrame, str, str, dict[str, str]]], checked: bool | None = None
+) -> DataFrame:
     """Attach several coded dimensions: each item is ``(dim, fact_key, dim_key, take)``."""
     out = fact
     for dim, fact_key, dim_key, take in dims:
-        out = attach(out, dim, fact_key, dim_key, take)
+        out = attach(out, dim, fact_key, dim_key, take, checked=checked)
     return out
 
 

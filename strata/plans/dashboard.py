@@ -289,9 +289,11 @@ def dim_calendar(spark: SparkSession, root: str) -> DataFrame:
 
 def labelled(fact: DataFrame, business: DataFrame) -> DataFrame:
     """Fact rows with the labels of the four coded dimensions attached."""
-    tables, _bounds = taxi.coded_dimensions(business)
+    tables, _bounds = taxi.coded_dimensions(business, materialize=True)
+    # The four dimensions share one materialised frame: measure it once.
+    total = sum(tables[t].count() for t, _sk, _c, _l in taxi.CODED_DIMENSIONS)
     dims = [(tables[table], code, code, {label: label}) for table, _sk, code, label in taxi.CODED_DIMENSIONS]
-    return star.star_join(fact, dims)
+    return star.star_join(fact, dims, checked=total <= star.BROADCAST_MAX_ROWS)
 
 
 def labelled_fact(spark: SparkSession, root: str) -> DataFrame:

@@ -17,7 +17,7 @@ from strata.functions.codes import decode
 from strata.operators.conform import conform, rename_columns
 from strata.operators.quality import Rule, apply_rules
 from strata.operators.star import calendar_bounds, dim_calendar, dimension, lookup_dimension, number_rows
-from strata.session import read_table
+from strata.session import read_table, reliable_checkpoint
 
 # Trusted trip columns in stored order with their target kinds.
 TRIP_SPEC: list[tuple[str, str]] = [
@@ -285,13 +285,14 @@ def coded_dimension(business: DataFrame, which: str) -> DataFrame:
     raise KeyError(which)
 
 
-def coded_dimensions(business: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
+def coded_dimensions(business: DataFrame, materialize: bool = False) -> tuple[dict[str, DataFrame], DataFrame]:
     """All four coded dimensions and the calendar bounds from one pass over the trips.
 
     Grouping sets collect every dimension's distinct (code, label) pairs and the
     global pickup and drop-off extent in a single aggregation; the small result is
-    numbered once for all dimensions.  Returns the dimensions by table name and a
-    one-row ``(dt_inicio, dt_fim)`` frame.
+    numbered once for all dimensions (and, with ``materialize``, written once to
+    the checkpoint folder).  Returns the dimensions by table name and a one-row
+    ``(dt_inicio, dt_fim)`` frame.
     """
     pairs = [[code, label] for _t, _sk, code, label in CODED_DIMENSIONS]
     cols = [c for pair in pairs for c in pair]
@@ -314,6 +315,8 @@ def coded_dimensions(business: DataFrame) -> tuple[dict[str, DataFrame], DataFra
     )
     order = [F.col(c).asc_nulls_first() for c in ("_int_code", "_text_code", "_label")]
     numbered = number_rows(stacked, order, "_sk", within=["_dim"])
+    if materialize:
+        numbered = reliable_checkpoint(numbered)
     dims = {}
     for table, sk, code, label in CODED_DIMENSIONS:
         source = "_text_code" if code == "fl_transmissao" else "_int_code"
