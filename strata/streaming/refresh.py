@@ -2,8 +2,9 @@
 
 Every landing day repeats all months, so a refresh must replace the layers from
 the newest complete snapshot instead of appending the arrived rows.  The landed
-trip folder is read as a file stream; each micro-batch only tells which days
-arrived, and the rebuild reads that whole day from the landing folder.  The
+trip folder is read as a file stream; each micro-batch only signals that files
+arrived, and the rebuild reads the whole newest day whose landing has committed
+(its ``_SUCCESS`` marker exists), so a half-written day is never used.  The
 stream checkpoint records the files already seen, so a restart resumes without
 processing a day twice; a small table of refreshed days keeps the newest day
 refreshed, so a late older day never replaces a newer one.
@@ -11,6 +12,8 @@ refreshed, so a late older day never replaces a newer one.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +33,20 @@ def _newest_refreshed(spark: SparkSession, lake_root: str):
         raise
 
 
+def complete_days(spark: SparkSession, landing_root: str, dataset: str = "trips") -> list:
+    """Landing days of ``dataset`` whose write has committed (their ``_SUCCESS`` marker
+    exists), oldest first.  Only folder metadata is listed."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{landing_root}/{dataset}/year=*/month=*/day=*/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    statuses = fs.globStatus(pattern) or []
+    days = []
+    for status in statuses:
+        parts = dict(p.split("=", 1) for p in status.getPath().getParent().toString().split("/") if "=" in p)
+        days.append(_dt.date(int(parts["year"]), int(parts["month"]), int(parts["day"])))
+    return sorted(set(days))
+
+
 def refresh_day(spark: SparkSession, landing_root: str, lake_root: str, day, zones: DataFrame) -> None:
     """Rebuild trusted trips and the refined star from the landed snapshot of ``day``."""
     landed = lake.read_snapshot(spark, landing_root, "trips", day)
@@ -61,14 +78,16 @@ def refresh_on_arrival(
     stream = reader.parquet(source)
 
     def on_batch(batch: DataFrame, _batch_id: int) -> None:
-        day = F.make_date(F.col("year").cast("int"), F.col("month").cast("int"), F.col("day").cast("int"))
-        arrived = batch.agg(F.max(day)).first()[0]
-        if arrived is None:
+        # The batch only signals an arrival; the day to refresh is the newest one
+        # whose landing has committed, so a half-written day is never used.
+        complete = complete_days(spark, landing_root)
+        if not complete:
             return
+        newest = complete[-1]
         done = _newest_refreshed(spark, lake_root)
-        if done is not None and arrived <= done:
+        if done is not None and newest <= done:
             return
-        refresh_day(spark, landing_root, lake_root, arrived, zones)
+        refresh_day(spark, landing_root, lake_root, newest, zones)
 
     query = (
         stream.writeStream.foreachBatch(on_batch)

@@ -44,6 +44,11 @@ def test_refresh_replaces_from_newest_day_and_resumes(spark):
     fact = spark.read.parquet(f"{lake_root}/refined/{jobs.FACT}")
     assert fact.count() == 25
     refresh_on_arrival(spark, landing, lake_root, ckpt, _zones(spark))
+    # A day whose landing has not committed yet (no _SUCCESS marker) is not used.
+    unfinished = lake.write_snapshot(_trips(spark, 7, 4, 40.0), landing, "trips", dt.date(2023, 6, 4))
+    os.remove(os.path.join(unfinished, "_SUCCESS"))
+    refresh_on_arrival(spark, landing, lake_root, ckpt, _zones(spark))
+    assert spark.read.parquet(f"{lake_root}/refined/{jobs.FACT}").count() == 25
     days = [r.ingest_date for r in spark.read.parquet(f"{lake_root}/{REFRESHED_DAYS}").collect()]
     assert sorted(days)[-1] == d3 and days.count(d3) == 1
     expected = taxi.fact_from_trusted(taxi.trusted_trips(lake.read_snapshot(spark, landing, "trips", d3)))
