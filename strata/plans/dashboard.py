@@ -381,3 +381,32 @@ def borough_flows(fact: DataFrame, zones: DataFrame) -> DataFrame:
 def borough_flow_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Trips between pickup and drop-off boroughs (NULL for zones missing from the lookup)."""
     return borough_flows(taxi.load_fact(spark, root), taxi.load_zones(spark, root))
+
+
+def weekday_hour_counts(fact: DataFrame) -> DataFrame:
+    """Trips and revenue per (ISO weekday 1=Monday..7=Sunday, hour) of pickup."""
+    weekday = ((F.dayofweek(PICKUP) + 5) % 7 + 1).alias("dia_semana")
+    return fact.groupBy(weekday, F.hour(PICKUP).alias("hora")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("corridas"), F.sum(_d("vl_total")).alias("receita")
+    )
+
+
+def weekday_hour_heatmap(spark: SparkSession, root: str) -> DataFrame:
+    """The dashboard's time heatmap: trips and revenue by weekday and hour of pickup."""
+    return weekday_hour_counts(taxi.load_fact(spark, root))
+
+
+def vendor_months(fact: DataFrame) -> DataFrame:
+    """Trips and revenue per vendor and pickup month, with the vendor label."""
+    grouped = fact.groupBy("cd_empresa", F.year(PICKUP).alias("ano"), F.month(PICKUP).alias("mes")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("corridas"), F.sum(_d("vl_total")).alias("receita")
+    )
+    return grouped.select(
+        "cd_empresa", decode("cd_empresa", taxi.VENDOR_LABELS, taxi.BLANK).alias("ds_empresa"), "ano", "mes",
+        "corridas", "receita",
+    )
+
+
+def vendor_monthly_series(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly trips and revenue of each vendor, for the finance page's vendor chart."""
+    return vendor_months(taxi.load_fact(spark, root))
