@@ -41,3 +41,19 @@ def test_results_do_not_depend_on_partitioning(spark, sf_small):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert {(x, y, round(m, 9)) for x, y, m in a} == {(x, y, round(m, 9)) for x, y, m in b}
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf_small):
+    def snapshot():
+        fact = analysis.fact_trips(spark, sf_small).orderBy("ts_inicio_corrida", "vl_total").limit(50).collect()
+        hours = analysis.hourly_avg_passengers_may(spark, sf_small).collect()
+        kpis = dashboard.kpi_management(spark, sf_small).collect()
+        return fact, hours, kpis
+
+    before = snapshot()
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        after = snapshot()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert before == after
