@@ -62,3 +62,25 @@ def test_zone_dimension_prefers_newest_then_greatest_text(spark):
     out = taxi.zone_dimension(taxi.trusted_zones(zones)).orderBy("sk_zona").collect()
     assert [(r.sk_zona, r.cd_zona, r.ds_zona) for r in out] == [(1, None, "Bad id"), (2, 1, "Newer"), (3, 2, " padded ")]
     assert out[2].ds_zona_servico == "N/A"
+
+
+def test_number_rows_restarts_within_groups(spark):
+    rows = [(f"g{i % 3}", (i * 7919) % 1000 if i % 11 else None) for i in range(1500)]
+    df = spark.createDataFrame(rows, "g string, v int").dropDuplicates().repartition(5)
+    out = star.number_rows(df, [F.col("v").asc_nulls_first()], "n", within=["g"]).collect()
+    for g in ("g0", "g1", "g2"):
+        part = sorted((r for r in out if r.g == g), key=lambda r: r.n)
+        values = [r.v for r in part]
+        assert [r.n for r in part] == list(range(1, len(part) + 1))
+        assert values == sorted(values, key=lambda v: (v is not None, v if v is not None else 0))
+
+
+def test_one_pass_dimensions_equal_separate_ones(spark, sf_mid, odd_dir):
+    for root in (sf_mid, odd_dir):
+        business = taxi.load_business(spark, root)
+        dims, bounds = taxi.coded_dimensions(business)
+        for table, _sk, _code, _label in taxi.CODED_DIMENSIONS:
+            one = sorted(tuple(r) for r in dims[table].collect())
+            separate = sorted(tuple(r) for r in taxi.coded_dimension(business, table).collect())
+            assert one == separate, table
+        assert bounds.collect() == star.calendar_bounds(business, taxi.PICKUP, taxi.DROPOFF).collect()
