@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -61,17 +62,18 @@ RESULT = T.StructType(
 )
 
 
-def run_queries(spark: SparkSession, queries: DataFrame, max_rows: int = 50) -> DataFrame:
+def run_queries(spark: SparkSession, queries: DataFrame, max_rows: int = 50, concurrent: int = 4) -> DataFrame:
     """Run each distinct ``(sql, params)`` of ``queries`` and capture
     ``(sql, params, ok, columns, rows, error)``; ``rows`` is a JSON array of at most
     ``max_rows`` row objects.
 
     Every query is its own Spark job started from the driver (a query plan cannot
-    be built inside a task); only the distinct texts and capped results pass
-    through the driver.  Join the result back to the replies on ``(sql, params)``.
+    be built inside a task); up to ``concurrent`` of them run at once and share
+    the executors.  Only the distinct texts and capped results pass through the
+    driver.  Join the result back to the replies on ``(sql, params)``.
     """
-    results = []
-    for row in queries.select("sql", "params").distinct().toLocalIterator():
+
+    def run(row) -> tuple:
         sql, params_text = row["sql"], row["params"]
         try:
             params = json.loads(params_text) if params_text else {}
@@ -79,8 +81,12 @@ def run_queries(spark: SparkSession, queries: DataFrame, max_rows: int = 50) ->
                 raise ValueError("params must be a JSON object")
             df = read_only_query(spark, sql, params, max_rows)
             fetched = [r.asDict(recursive=True) for r in df.collect()]
-            results.append((sql, params_text, True, df.columns, json.dumps(fetched, default=str, ensure_ascii=False), None))
+            return (sql, params_text, True, df.columns, json.dumps(fetched, default=str, ensure_ascii=False), None)
         except Exception as exc:
             message = str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__
-            results.append((sql, params_text, False, None, None, f"{type(exc).__name__}: {message}"))
+            return (sql, params_text, False, None, None, f"{type(exc).__name__}: {message}")
+
+    distinct = queries.select("sql", "params").distinct().toLocalIterator()
+    with ThreadPoolExecutor(max_workers=max(1, concurrent)) as pool:
+        results = list(pool.map(run, distinct))
     return spark.createDataFrame(results, RESULT)
