@@ -136,7 +136,8 @@ def analysis_report(business: DataFrame) -> DataFrame:
 
     Sections: ``profile`` (rows, distinct rows, NULLs, pickup extent as epoch
     seconds), ``describe`` (count, mean, sample standard deviation, min and max of
-    each numeric column, key = column), ``audit`` (the cleaning audit), ``q1`` (monthly means, key
+    each numeric column, key = column), ``audit`` (the cleaning audit), ``parts``
+    (count, minimum and maximum of pickup year, month and hour after cleaning), ``q1`` (monthly means, key
     ``YYYY-MM``, and their unweighted mean) and ``q2`` (May mean passengers by
     hour).  Three passes over the trips: one global aggregate for the profile and
     the audit, one digest grouping for duplicates, and one grouping by (year,
@@ -174,10 +175,15 @@ def analysis_report(business: DataFrame) -> DataFrame:
     ).agg(
         F.sum(F.col("vl_total").cast("double")).alias("s_total"), F.count("vl_total").alias("n_total"),
         F.sum(F.col("qt_passageiros").cast("double")).alias("s_pass"), F.count("qt_passageiros").alias("n_pass"),
+        F.count(F.lit(1)).alias("n_rows"),
     )
     q1 = cells.groupBy("ano", "mes").agg((F.sum("s_total") / F.sum("n_total")).alias("media_vl_total"))
     q1_all = q1.agg(F.avg("media_vl_total").alias("media_geral_vl_total"))
     q2 = cells.where("may").groupBy("hora").agg((F.sum("s_pass") / F.sum("n_pass")).alias("media_qt_passageiros"))
+    parts_range = cells.agg(
+        F.sum("n_rows").alias("n"),
+        *[agg for p in ("ano", "mes", "hora") for agg in (F.min(p).alias(f"{p}_min"), F.max(p).alias(f"{p}_max"))],
+    )
 
     def cell(section: str, metric: str, key, value) -> Column:
         return F.struct(
@@ -201,6 +207,11 @@ def analysis_report(business: DataFrame) -> DataFrame:
         rows(q1, [cell("q1", "media_vl_total", F.format_string("%04d-%02d", "ano", "mes"), F.col("media_vl_total"))]),
         rows(q1_all, [cell("q1", "media_geral_vl_total", none, F.col("media_geral_vl_total"))]),
         rows(q2, [cell("q2", "media_qt_passageiros", F.col("hora").cast("string"), F.col("media_qt_passageiros"))]),
+        rows(parts_range, [
+            cell("parts", metric, F.lit(p), F.col(col))
+            for p in ("ano", "mes", "hora")
+            for metric, col in (("n", "n"), ("min", f"{p}_min"), ("max", f"{p}_max"))
+        ]),
     ]
     out = parts[0]
     for p in parts[1:]:

@@ -117,6 +117,9 @@ def test_report_answers_equal_the_question_queries(spark, sf_mid):
         for metric in ("n", "mean", "stddev", "min", "max"):
             a, b = described[(r.column_name, metric)], getattr(r, metric)
             assert (a is None and b is None) or abs(a - b) <= 1e-9 * max(1.0, abs(b))
+    parts = {(r.key, r.metric): r.value for r in report if r.section == "parts"}
+    for r in analysis.time_part_summary(spark, sf_mid).collect():
+        assert (parts[(r.part, "n")], parts[(r.part, "min")], parts[(r.part, "max")]) == (r.n, r.min_value, r.max_value)
     audit = {r.metric: r.value for r in report if r.section == "audit"}
     row = analysis.cleaning_audit(spark, sf_mid).first()
     assert (audit["antes"], audit["depois"], audit["perc_removido"]) == (row.antes, row.depois, row.perc_removido)
