@@ -96,3 +96,11 @@ def test_register_layer_discovers_partitions(spark):
     cols = [(r.position, r.column_name, r.data_type) for r in report.orderBy("position").collect()]
     assert cols[:2] == [(1, "x", "int"), (2, "y", "string")] and [c[1] for c in cols[2:]] == ["year", "month", "day"]
     assert spark.table("landing_test.trips").count() == 4
+
+
+def test_command_line_report(spark, sf_small):
+    from strata import cli
+
+    out = os.path.join(_scratch(), "q1")
+    cli.main(["report", "monthly_avg_fare", "--root", sf_small, "--out", out])
+    assert spark.read.parquet(out).count() == 5
