@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,28 +21,38 @@ LISTING = T.StructType(
 )
 
 
-def list_objects(spark: SparkSession, root: str) -> DataFrame:
+def list_objects(spark: SparkSession, root: str, threads: int = 8) -> DataFrame:
     """Every file below ``root``, recursively, as ``(path, length, modificationTime)``.
 
     Uses the Hadoop file system of ``root`` (any scheme Spark can read), so names
     starting with ``_`` or ``.`` are listed too; Spark's file sources skip those.
-    Only metadata is listed; contents stay where they are.
+    Each top-level folder is listed in its own thread; only metadata is listed
+    and the contents stay where they are.
     """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(conf)
-    it = fs.listFiles(path, True)
-    rows = []
-    while it.hasNext():
-        status = it.next()
-        rows.append(
-            (
-                status.getPath().toString(),
-                int(status.getLen()),
-                _dt.datetime.fromtimestamp(status.getModificationTime() / 1000, _dt.timezone.utc).replace(tzinfo=None),
-            )
-        )
+    base = jvm.org.apache.hadoop.fs.Path(root)
+    fs = base.getFileSystem(conf)
+
+    def row(status) -> tuple:
+        stamp = _dt.datetime.fromtimestamp(status.getModificationTime() / 1000, _dt.timezone.utc).replace(tzinfo=None)
+        return (status.getPath().toString(), int(status.getLen()), stamp)
+
+    def walk(path) -> list[tuple]:
+        found, it = [], fs.listFiles(path, True)
+        while it.hasNext():
+            found.append(row(it.next()))
+        return found
+
+    rows, folders = [], []
+    for status in fs.listStatus(base):
+        if status.isDirectory():
+            folders.append(status.getPath())
+        else:
+            rows.append(row(status))
+    with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
+        for found in pool.map(walk, folders):
+            rows.extend(found)
     return spark.createDataFrame(rows, LISTING)
 
 
