@@ -2,8 +2,9 @@
 and the lazy plans from landed trips to trusted trips, the fact and the star.
 
 The generic operators know nothing about taxis; this module supplies the
-schema, code maps, business names and rules.  Nothing here reads the clock: the ingest day is a parameter, and when
-it is omitted the newest day present in the data is used.
+schema, code maps, business names and rules.  Nothing here reads the clock: the
+ingest day is a parameter, and when it is omitted the newest day present in the
+data is used.
 """
 
 from __future__ import annotations
