@@ -115,10 +115,15 @@ def off_period_trips(spark: SparkSession, root: str) -> DataFrame:
     return off_period_rows(day_rows, "source_file", "tpep_pickup_datetime")
 
 
-def snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
-    """What the newest landing day added and removed against the day before, per file."""
+def snapshot_changes(spark: SparkSession, root: str, day=None) -> DataFrame:
+    """What a landing day (by default the newest) added and removed against the day
+    before it, per source file."""
     raw = read_table(spark, root, "trip_records")
-    days = taxi.previous_days(raw, 2)
+    if day is not None:
+        raw_days = raw.where(F.col("ingest_date") <= F.lit(day).cast("date"))
+    else:
+        raw_days = raw
+    days = taxi.previous_days(raw_days, 2)
     if not days:
         raise ValueError("no landing day present")
     old = days[1] if len(days) > 1 else None
