@@ -29,11 +29,28 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one job run, below the shared checkpoint folder.
 
-    Every call gets its own folder, so concurrent or repeated runs never
-    overwrite each other's intermediate tables.
+    Every call makes its own folder, so concurrent or repeated runs never
+    overwrite each other's intermediate tables.  The folder is removed when the
+    session's JVM ends.
     """
     parent = checkpoint_root(spark).rsplit("/", 1)[0]
-    return f"{parent}/strata-work/{name}-{uuid.uuid4().hex[:12]}"
+    folder = f"{parent}/strata-work/{name}-{uuid.uuid4().hex[:12]}"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(path)
+    files.deleteOnExit(path)
+    return folder
+
+
+def stored(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` to a work folder and read it back.
+
+    This cuts lineage like a checkpoint; beyond that Spark knows the size of what
+    it reads, so that it broadcasts a small table in a join and shuffles a large one.
+    """
+    path = f"{work_dir(df.sparkSession, name)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
