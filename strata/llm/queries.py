@@ -9,11 +9,15 @@ from strata.llm.mixing import Schedule, mix_sources
 from strata.llm.secrets import KINDS, render_spans, scan_secrets
 from strata.llm.sharding import shard_by_bytes
 from strata.llm.simhash import simhash_groups
+from strata.llm.urls import judge_urls, url_path
+from strata.llm.vectors import link_vectors
 from strata.llm.words import word_count
 from strata.session import read_table, stored
 
 SHARDS = 40
 ROW_BYTES = 16
+BLOCKED_URLS = ["net/", "example.com/de/"]
+ALLOWED_URLS = ["example.net/en/", "org/fr/"]
 #: Mean weights 5, 2 and 1; the first kind of source leads at the start, the last at the end.
 CURRICULUM = [Schedule(((0, 6), (1, 4))), Schedule(((0, 2), (1, 2))), Schedule(((0, 0.5), (1, 1.5)))]
 
@@ -64,3 +68,22 @@ def find_secrets(spark: SparkSession, root: str) -> DataFrame:
         render_spans(F.col("secrets")).alias("spans"),
         F.size(F.filter("secrets", lambda s: ~s["example"])).cast("long").alias("n_live"),
     )
+
+
+def filter_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Whether to keep each page, by rules for hosts and by the labels of its host's other pages.
+
+    A page's path names the document it shows; a label of low quality or toxic text makes the
+    page a bad one.
+    """
+    pages = read_table(spark, root, "pages").select("page_id", "url")
+    shown = pages.withColumn("doc_id", F.regexp_extract(url_path(F.col("url")), r"(\d+)", 1).try_cast("long"))
+    labels = read_table(spark, root, "labels").groupBy("doc_id").agg(F.bool_or((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
+    judged = judge_urls(shown.join(labels, "doc_id", "left"), block=BLOCKED_URLS, allow=ALLOWED_URLS)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "bad_rate")
+
+
+def group_similar_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Links and groups of embeddings with a cosine of 0.95 or more; the first of each group is kept."""
+    linked = link_vectors(read_table(spark, root, "embeddings"), threshold=0.95)
+    return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))
