@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.decontamination import find_leaks
+from strata.llm.html import extract_pages
 from strata.llm.mixing import Schedule, mix_sources
+from strata.llm.quality import select_documents
 from strata.llm.secrets import KINDS, render_spans, scan_secrets
 from strata.llm.sharding import shard_by_bytes
 from strata.llm.simhash import simhash_groups
+from strata.llm.tokens import count_tokens
 from strata.llm.urls import judge_urls, url_path
 from strata.llm.vectors import link_vectors
 from strata.llm.words import word_count
@@ -87,3 +94,33 @@ def group_similar_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Links and groups of embeddings with a cosine of 0.95 or more; the first of each group is kept."""
     linked = link_vectors(read_table(spark, root, "embeddings"), threshold=0.95)
     return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def extract_articles(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page, with its length."""
+    pages = extract_pages(read_table(spark, root, "pages").select("page_id", "url", "html"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def count_document_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """The number of tokens of every document, by the rank file in the folder that TOKENIZER_DIR names."""
+    docs = read_table(spark, root, "documents").select("doc_id", "source", "text")
+    vocabulary = (Path(os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.tiktoken").as_uri()
+    return count_tokens(docs, vocabulary).select("doc_id", "source", F.length("text").alias("n_chars"), "n_tokens")
+
+
+def find_benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold a benchmark item, whole or edited, with the alignment's score."""
+    return find_leaks(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def read_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Labels as grades: a point each for good quality and for text that isn't toxic."""
+    grade = F.col("quality") + 1 - F.col("toxic")
+    return read_table(spark, root, "labels").select("doc_id", grade.alias("grade"))
+
+
+def select_quality_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The documents worth training on, with the grades that the classifier expects of them."""
+    selected = select_documents(read_table(spark, root, "documents"), read_ratings(spark, root))
+    return selected.select("doc_id", "source", "expected_grade", "best_grade")
