@@ -105,7 +105,7 @@ def extract_articles(spark: SparkSession, root: str) -> DataFrame:
 def count_document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """The number of tokens of every document, by the rank file in the folder that TOKENIZER_DIR names."""
     docs = read_table(spark, root, "documents").select("doc_id", "source", "text")
-    vocabulary = (Path(os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.tiktoken").as_uri()
+    vocabulary = Path(os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.tiktoken"
     return count_tokens(docs, vocabulary).select("doc_id", "source", F.length("text").alias("n_chars"), "n_tokens")
 
 

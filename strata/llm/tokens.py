@@ -6,10 +6,11 @@ import base64
 from collections.abc import Iterable, Iterator
 from itertools import takewhile
 from math import log
+from pathlib import Path
 
 import pandas as pd
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: The pattern that splits a text into pre-tokens, as published with the vocabulary.
@@ -22,16 +23,17 @@ REMEMBERED = 500_000
 TEXTS_AT_ONCE = 200
 
 
-def read_scores(spark: SparkSession, path: str) -> dict[bytes, float]:
+def read_scores(path: str | Path) -> dict[bytes, float]:
     """Log-probability of each piece in a rank file (``base64 rank`` lines), and of each ending of a piece.
 
     Endings that are no pieces themselves have ``NOT_A_PIECE``; they tell when to stop looking.
 
     The file has ranks but no frequencies; pieces are taken to follow Zipf's law.
-    A vocabulary has some ten thousand pieces, whatever the size of the corpus.
+    The file lies with the program that plans the job, which sends the scores to all tasks: some
+    ten thousand pieces, whatever the size of the corpus.
     """
-    lines = spark.read.text(path).where("value <> ''").collect()
-    ranks = {base64.b64decode(piece): int(rank) for piece, rank in (line[0].split() for line in lines)}
+    with open(path, "rb") as lines:
+        ranks = {base64.b64decode(piece): int(rank) for piece, rank in (line.split() for line in lines if line.strip())}
     total = log(sum(1 / (rank + 1) for rank in ranks.values()))
     scores = {piece[start:]: NOT_A_PIECE for piece in ranks for start in range(len(piece))}
     return scores | {piece: -log(rank + 1) - total for piece, rank in ranks.items()}
@@ -84,9 +86,9 @@ def token_count(text: Column, scores: dict[bytes, float]) -> Column:
     return batches(text)
 
 
-def count_tokens(docs: DataFrame, vocabulary: str, text_col: str = "text", into: str = "n_tokens") -> DataFrame:
+def count_tokens(docs: DataFrame, vocabulary: str | Path, text_col: str = "text", into: str = "n_tokens") -> DataFrame:
     """``docs`` with the number of tokens of each text in column ``into``, which is replaced if it exists.
 
     ``vocabulary`` is the path of a byte-level rank file.  Rows stay where they are: nothing is shuffled.
     """
-    return docs.withColumn(into, token_count(F.col(text_col), read_scores(docs.sparkSession, vocabulary)))
+    return docs.withColumn(into, token_count(F.col(text_col), read_scores(vocabulary)))
