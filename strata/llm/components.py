@@ -18,7 +18,7 @@ def _least_neighbour(pairs: DataFrame) -> DataFrame:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """The component of every linked node, as (``node``, ``component``).
+    """The component of every linked node but its smallest, as (``node``, ``component``).
 
     ``links`` has two columns of ids, in any order and with repeats.  A component is
     named by its smallest id.  Nodes that link only to themselves are left out, and

@@ -67,16 +67,17 @@ def shared_grams(docs: DataFrame, grams: DataFrame, size: int) -> DataFrame:
     return docs.mapInPandas(batches, "doc long, words string, grams array<long>")
 
 
-def rare_seeds(grams: DataFrame, shared: DataFrame, window: int) -> DataFrame:
-    """The corpus's rarest run of words in every stretch of ``window`` runs of an item.
+def rare_seeds(grams: DataFrame, shared: DataFrame, min_shared: int) -> DataFrame:
+    """The runs of each item that are enough to find every document sharing ``min_shared`` of them.
 
-    A passage that many documents hold has no rare runs, and a limit on frequency would lose
-    it; the rarest of each stretch finds it, and any copy with an unedited stretch.
+    Such a document can miss all but the ``min_shared - 1`` most frequent runs, so those are left
+    out and the rarer ones join.  A limit on frequency would lose passages that many documents hold.
     """
     counts = shared.select(F.explode("grams").alias("gram")).groupBy("gram").agg(F.count(F.lit(1)).alias("documents"))
-    ranked = grams.join(counts, "gram")
-    stretch = Window.partitionBy("item", F.floor(F.col("place") / window)).orderBy("documents", "place")
-    return ranked.withColumn("rank", F.row_number().over(stretch)).where("rank = 1").select("item", "gram").distinct()
+    distinct = grams.select("item", "gram").distinct().join(counts, "gram", "left")
+    frequent_first = Window.partitionBy("item").orderBy(F.desc_nulls_last("documents"), "gram")
+    ranked = distinct.withColumns({"rank": F.row_number().over(frequent_first), "runs": F.count(F.lit(1)).over(Window.partitionBy("item"))})
+    return ranked.where(F.col("rank") >= F.least(F.lit(min_shared), F.col("runs"))).select("item", "gram")
 
 
 def local_alignment(document: np.ndarray, item: np.ndarray) -> float:
@@ -100,7 +101,7 @@ def find_leaks(
     items: DataFrame,
     min_score: float = 0.5,
     gram_words: int = 5,
-    window: int = 4,
+    min_shared: int = 3,
     id_col: str = "doc_id",
     text_col: str = "text",
     item_col: str = "item_id",
@@ -108,7 +109,8 @@ def find_leaks(
 ) -> DataFrame:
     """Documents that hold a test item, as (``id_col``, ``item_col``, ``score``).
 
-    Rare runs of ``gram_words`` words join documents to items; then a local alignment of the
+    A document must share ``min_shared`` runs of ``gram_words`` words with the item (or all, if the
+    item has fewer); the rarer ones of those runs join the two tables.  Then a local alignment of the
     whole document with the item must reach ``min_score`` of a full copy's score, which edits,
     insertions and gaps lower.  Case and punctuation don't count.  Items and documents with fewer
     words than a run match nothing, nor do null texts.  Repeated rows count once, and either table
@@ -121,7 +123,7 @@ def find_leaks(
     grams = stored(item_grams(tests, gram_words), "item-grams")
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("words")).dropna()
     shared = stored(shared_grams(texts, grams, gram_words), "shared-grams")
-    seeds = stored(rare_seeds(grams, shared, window), "seeds")
+    seeds = stored(rare_seeds(grams, shared, min_shared), "seeds")
     pairs = shared.select("doc", F.explode("grams").alias("gram")).join(seeds, "gram").select("doc", "item").distinct()
     both = stored(pairs, "pairs").join(shared.select("doc", "words"), "doc").join(tests.withColumnRenamed("words", "item_words"), "item")
 

@@ -36,7 +36,7 @@ def fill_targets(sizes: Sequence[int], weights: Sequence[float], max_passes: flo
     left, weight = float(sum(sizes)), float(sum(weights))
     targets = [0.0] * len(caps)
     for i in sorted(range(len(caps)), key=lambda i: caps[i] / weights[i]):
-        targets[i] = min(caps[i], left * weights[i] / weight) if left > 0 else 0.0
+        targets[i] = min(float(caps[i]), left * weights[i] / weight) if left > 0 else 0.0
         left -= targets[i]
         weight -= weights[i]
     return targets

@@ -76,7 +76,7 @@ def fit_grades(found: list[np.ndarray], grades: np.ndarray, levels: int) -> Grad
     don't.  Thresholds are kept in order by
     learning the logarithm of their gaps.
     """
-    lengths = np.array([len(f) for f in found])
+    lengths = np.array([len(f) for f in found], dtype=np.int64)
     flat = np.concatenate(found) if len(found) else np.zeros(0, dtype=np.int64)
     known, place, number = np.unique(flat, return_inverse=True, return_counts=True)
     often = number >= RARE
