@@ -59,6 +59,15 @@ def to_int(col: Column | str) -> Column:
 _EDGE_SPACE = " \t\n\r\f\x0b"
 
 
+# Decimal numbers and wall-clock times; a cast alone also takes 5d, 0x1p3, 2023 and offsets.
+_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
+
+
+def _like(text: Column, pattern: str) -> Column:
+    return F.when(text.rlike(pattern), text)
+
+
 def _trimmed(col: Column | str, tokens: Iterable[str]) -> Column:
     t = F.btrim(_col(col), F.lit(_EDGE_SPACE))
     extra = [tok for tok in tokens if tok not in NULL_TOKENS]
@@ -68,10 +77,10 @@ def _trimmed(col: Column | str, tokens: Iterable[str]) -> Column:
 def parse_int_text(col: Column | str, tokens: Iterable[str] = NULL_TOKENS) -> Column:
     """Text to int through double, so ``'1.0'`` and ``'1.9'`` give 1; tokens and junk give NULL.
 
-    ``'nan'`` parses to NaN and becomes NULL; ``'None'``, ``'NaT'`` and junk do not
-    parse at all, so the standard tokens need no lookup.
+    ``'nan'``, ``'None'``, ``'NaT'`` and junk are no numbers, so the standard tokens need
+    no lookup.
     """
-    return to_int(_trimmed(col, tokens).try_cast("double"))
+    return to_int(_like(_trimmed(col, tokens), _NUMBER).try_cast("double"))
 
 
 def parse_whole_text(col: Column | str) -> Column:
@@ -83,12 +92,12 @@ def parse_whole_text(col: Column | str) -> Column:
 
 def parse_float_text(col: Column | str, tokens: Iterable[str] = NULL_TOKENS) -> Column:
     """Decimal text to float; tokens, NaN and junk give NULL."""
-    return nan_to_null(_trimmed(col, tokens).try_cast("float"))
+    return nan_to_null(_like(_trimmed(col, tokens), _NUMBER).try_cast("float"))
 
 
 def parse_timestamp_text(col: Column | str, tokens: Iterable[str] = NULL_TOKENS) -> Column:
     """``YYYY-MM-DD HH:MM:SS`` text to a wall-clock timestamp; ``'NaT'`` and junk give NULL."""
-    return _trimmed(col, tokens).try_cast("timestamp_ntz")
+    return _like(_trimmed(col, tokens), _TIME).try_cast("timestamp_ntz")
 
 
 def _repr_doubles(values: pd.Series) -> pd.Series:

@@ -1,21 +1,26 @@
 """Read-only parameterised SQL over a set of named tables (the star).
 
-Queries are analysed as a subquery before anything runs, which rejects commands
-and multiple statements; the row cap is a ``LIMIT`` inside the plan, so only the
-capped rows are ever computed and fetched.  This is a guard for generated
-queries, not a sandbox: run untrusted SQL only on a restricted deployment.
+Before anything runs, the parsed query is checked: it may read only the named
+tables and its own common table expressions, and may not call JVM methods.  It is
+then analysed as a subquery, which rejects commands and multiple statements.  The
+row cap is a ``LIMIT`` inside the plan, so only the capped rows are ever computed
+and fetched.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Collection, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from strata.session import work_dir
+
 # Named parameter markers as written by Python database drivers: %(name)s
 _PY_MARKER = re.compile(r"%\((\w+)\)s")
 _SPARK_MARKER = re.compile(r"(?<![:\w]):([A-Za-z_]\w*)")
@@ -32,22 +37,73 @@ def register_tables(tables: Mapping[str, DataFrame]) -> None:
         df.createOrReplaceTempView(name)
 
 
+#: Functions that run any JVM method.
+JVM_CALLS = {"reflect", "java_method", "try_reflect"}
+#: Expressions that hold a query of their own.
+SUBQUERIES = {"ScalarSubquery", "Exists", "ListQuery", "LateralSubquery", "FunctionTableSubqueryArgumentExpression"}
+QUERIES_AT_ONCE = 100
+
+
+def _items(seq) -> Iterator:
+    return (seq.apply(i) for i in range(seq.size()))
+
+
+def _check(node, allowed: Collection[str]) -> None:
+    """Raise if a parsed plan or expression reads another table than ``allowed`` or calls a JVM method."""
+    kind = node.getClass().getSimpleName()
+    if kind == "UnresolvedRelation":
+        name = node.multipartIdentifier().mkString(".")
+        if name.lower() not in allowed:
+            raise PermissionError(f"the query reads {name}, which is not one of its tables")
+    if kind == "UnresolvedFunction" and node.nameParts().mkString(".").lower().rsplit(".", 1)[-1] in JVM_CALLS:
+        raise PermissionError("the query calls a JVM method")
+    if kind == "UnresolvedWith":
+        for named in _items(node.cteRelations()):
+            _check(named._2(), allowed)
+            allowed = {*allowed, named._1().lower()}
+    for child in _items(node.children()):
+        _check(child, allowed)
+    if "plans.logical" in node.getClass().getName():
+        for expression in _items(node.expressions()):
+            _check(expression, allowed)
+    if kind in SUBQUERIES:
+        _check(node.plan(), allowed)
+
+
 def read_only_query(
-    spark: SparkSession, sql: str, params: Mapping[str, object] | None = None, max_rows: int | None = 50
+    spark: SparkSession,
+    sql: str,
+    params: Mapping[str, object] | None = None,
+    max_rows: int | None = 50,
+    tables: Collection[str] = (),
+    schema: str | None = None,
 ) -> DataFrame:
     """Analyse ``sql`` as a subquery with named ``params`` and cap it at ``max_rows``.
 
-    Raises when the text is not a single query (commands, several statements) or
-    does not resolve against the registered tables.
+    The query may read only ``tables``, also written with the name of their ``schema``.
+    Raises when it reads anything else, calls a JVM method, is not a single query or
+    does not resolve.
     """
     text = spark_markers(sql)
+    if schema:
+        text = re.sub(rf"(?i)\b{re.escape(schema)}\.(?=({'|'.join(map(re.escape, tables))})\b)", "", text)
     used = set(_SPARK_MARKER.findall(text))
     args = {k: v for k, v in (params or {}).items() if k in used}
+    _check(spark._jsparkSession.sessionState().sqlParser().parsePlan(text), {t.lower() for t in tables})
     wrapped = f"SELECT * FROM (\n{text}\n) AS q"
     if max_rows is not None:
         wrapped += f" LIMIT {int(max_rows)}"
-    df = spark.sql(wrapped, args=args) if args else spark.sql(wrapped)
-    return df
+    return spark.sql(wrapped, args=args) if args else spark.sql(wrapped)
+
+
+def distinct_names(columns: list[str]) -> list[str]:
+    """Column names with a number after the repeats, so that a row object keeps every column."""
+    seen: Counter = Counter()
+    names = []
+    for column in columns:
+        seen[column] += 1
+        names.append(column if seen[column] == 1 else f"{column}_{seen[column]}")
+    return names
 
 
 RESULT = T.StructType(
@@ -57,20 +113,23 @@ RESULT = T.StructType(
         T.StructField("ok", T.BooleanType()),
         T.StructField("columns", T.ArrayType(T.StringType())),
         T.StructField("rows", T.StringType()),
+        T.StructField("truncated", T.BooleanType()),
         T.StructField("error", T.StringType()),
     ]
 )
 
 
-def run_queries(spark: SparkSession, queries: DataFrame, max_rows: int = 50, concurrent: int = 4) -> DataFrame:
-    """Run each distinct ``(sql, params)`` of ``queries`` and capture
-    ``(sql, params, ok, columns, rows, error)``; ``rows`` is a JSON array of at most
-    ``max_rows`` row objects.
+def run_queries(
+    spark: SparkSession, queries: DataFrame, tables: Collection[str], max_rows: int = 50, concurrent: int = 4, schema: str | None = None
+) -> DataFrame:
+    """Run each distinct ``(sql, params)`` of ``queries`` over ``tables`` and capture
+    ``(sql, params, ok, columns, rows, truncated, error)``; ``rows`` is a JSON array of at
+    most ``max_rows`` row objects, and ``truncated`` tells whether there were more.
 
     Every query is its own Spark job started from the driver (a query plan cannot
     be built inside a task); up to ``concurrent`` of them run at once and share
-    the executors.  Only the distinct texts and capped results pass through the
-    driver.  Join the result back to the replies on ``(sql, params)``.
+    the executors.  The driver holds the capped results of a hundred queries at a
+    time and writes them out.  Join the result back to the replies on ``(sql, params)``.
     """
 
     def run(row) -> tuple:
@@ -79,14 +138,18 @@ def run_queries(spark: SparkSession, queries: DataFrame, max_rows: int = 50, con
             params = json.loads(params_text) if params_text else {}
             if not isinstance(params, dict):
                 raise ValueError("params must be a JSON object")
-            df = read_only_query(spark, sql, params, max_rows)
-            fetched = [r.asDict(recursive=True) for r in df.collect()]
-            return (sql, params_text, True, df.columns, json.dumps(fetched, default=str, ensure_ascii=False), None)
+            df = read_only_query(spark, sql, params, max_rows + 1, tables, schema)
+            names = distinct_names(df.columns)
+            fetched = [r.asDict(recursive=True) for r in df.toDF(*names).collect()]
+            rows = json.dumps(fetched[:max_rows], default=str, ensure_ascii=False)
+            return (sql, params_text, True, names, rows, len(fetched) > max_rows, None)
         except Exception as exc:
-            message = str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__
-            return (sql, params_text, False, None, None, f"{type(exc).__name__}: {message}")
+            return (sql, params_text, False, None, None, None, f"{type(exc).__name__}: {exc}".strip())
 
+    path = f"{work_dir(spark, 'query-results')}/rows"
     distinct = queries.select("sql", "params").distinct().toLocalIterator()
+    spark.createDataFrame([], RESULT).write.parquet(path)
     with ThreadPoolExecutor(max_workers=max(1, concurrent)) as pool:
-        results = list(pool.map(run, distinct))
-    return spark.createDataFrame(results, RESULT)
+        while some := list(islice(distinct, QUERIES_AT_ONCE)):
+            spark.createDataFrame(list(pool.map(run, some)), RESULT).write.mode("append").parquet(path)
+    return spark.read.schema(RESULT).parquet(path)

@@ -110,8 +110,14 @@ def register_lake_catalog(spark: SparkSession, root: str, layer: str = "refined"
         trusted_trips_job(read_table(spark, root, "trip_records"), target)
         trusted_zones_job(read_table(spark, root, "taxi_zones"), target)
         paths = {n: f"{target}/trusted/{n}" for n in (TRUSTED_TRIPS, TRUSTED_ZONES)}
+    elif layer == "landing":
+        trips = taxi.landing_day(read_table(spark, root, "trip_records"))
+        lake.write_snapshot(trips.drop("ingest_date"), f"{target}/landing", "trips", taxi.newest_day(trips))
+        zones = taxi.landing_day(read_table(spark, root, "taxi_zones"))
+        lake.write_snapshot(zones.drop("ingest_date"), f"{target}/landing", "zones", taxi.newest_day(zones), fmt="csv")
+        return register_landing(spark, f"{target}/landing", target)
     else:
-        raise ValueError("landing tables are registered with register_landing")
+        raise ValueError(f"no layer named {layer}")
     return catalog.register_layer(spark, layer, paths, f"{target}/catalog/{layer}.db")
 
 
@@ -145,8 +151,10 @@ ORDER BY c.ano, c.mes, receita DESC, v.ds_empresa
 """
 
 
-def register_star(spark: SparkSession, paths: dict[str, str]) -> None:
+def register_star(spark: SparkSession, paths: dict[str, str]) -> list[str]:
+    """Expose the star's tables to SQL; returns their names, the only ones a query may read."""
     sqlstar.register_tables(lake.read_tables(spark, paths))
+    return list(paths)
 
 
 def query_star_sql(
@@ -158,23 +166,24 @@ def query_star_sql(
     out: str | None = None,
 ) -> DataFrame:
     """Run one read-only parameterised query over the written star, capped at ``max_rows``."""
-    register_star(spark, build_star(spark, root, out))
+    tables = register_star(spark, build_star(spark, root, out))
     args = params if params is not None else {"inicio": "2023-01-01", "fim": "2023-06-01"}
-    return sqlstar.read_only_query(spark, sql, args, max_rows)
+    return sqlstar.read_only_query(spark, sql, args, max_rows, tables)
 
 
 def run_generated_sql(spark: SparkSession, root: str, max_rows: int = 50, out: str | None = None) -> DataFrame:
     """Run every accepted generated query of the SQL replies against the written star.
 
     Returns one row per SQL reply: its screening status and, for accepted ones,
-    ``ok`` with the result's columns and rows (JSON, at most ``max_rows``) or the error.
+    ``ok`` with the result's columns and rows (JSON, at most ``max_rows``, with ``truncated``
+    true if there were more) or the error.
     """
-    register_star(spark, build_star(spark, root, out))
+    tables = register_star(spark, build_star(spark, root, out))
     screened = questions.screen_queries(read_table(spark, root, "model_replies"))
     accepted = screened.where(F.col("status") == "ok")
-    results = sqlstar.run_queries(spark, accepted, max_rows)
+    results = sqlstar.run_queries(spark, accepted, tables, max_rows)
     joined = screened.join(results, ["sql", "params"], "left")
-    return joined.select("reply_id", "request_id", "sql", "params", "status", "ok", "columns", "rows", "error")
+    return joined.select("reply_id", "request_id", "sql", "params", "status", "ok", "columns", "rows", "truncated", "error")
 
 
 def daily_refresh_run(

@@ -18,8 +18,9 @@ from strata.operators.conform import stringify
 # CSV options that keep text exactly: no trimming on write or read, header row,
 # values that span lines allowed.  A missing value is written as an unquoted empty
 # field and an empty text as a quoted one; on read only the unquoted empty field
-# is NULL (the NUL character stands in as the null marker, so "" stays text).
-CSV_WRITE = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# is NULL (the NUL character stands in as the null marker, so "" stays text).  A quote
+# within a value is doubled.
+CSV_WRITE = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "escape": '"'}
 CSV_READ = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
@@ -27,6 +28,7 @@ CSV_READ = {
     "multiLine": "true",
     "inferSchema": "false",
     "nullValue": "\u0000",
+    "escape": '"',
 }
 
 
@@ -86,9 +88,9 @@ def land_monthly(
     exist, else the run fails before anything is written.  Rows keep their
     repeats and gain ``source_file``, the file's name.  With ``text`` every value
     is written as text, missing values as the tokens ``nan``, ``None`` or ``NaT``.
-    Returns ``(file_name, ingest_date, rows)`` read back from the landed day.
+    Returns ``(file_name, ingest_date, rows)`` for every file, counted in the landed day.
     """
-    parts = []
+    parts, names = [], []
     for month in months:
         uri = uri_template.format(year=year, month=month)
         name = uri.rstrip("/").rsplit("/", 1)[-1]
@@ -96,6 +98,7 @@ def land_monthly(
         df = df.drop(*[c for c in df.columns if c.lower() in ("source_file", "ingest_date")])
         if text:
             df = stringify(df, tokens=True)
+        names.append(name)
         parts.append(df.withColumn("source_file", F.lit(name)))
     if not parts:
         raise ValueError("no months to land")
@@ -103,9 +106,10 @@ def land_monthly(
     for p in parts[1:]:
         landed = landed.unionByName(p, allowMissingColumns=True)
     write_snapshot(landed, root, dataset, day)
-    back = read_snapshot(spark, root, dataset, day)
-    return back.groupBy(F.col("source_file").alias("file_name")).agg(
-        F.first("ingest_date").alias("ingest_date"), F.count(F.lit(1)).cast("bigint").alias("rows")
+    counts = read_snapshot(spark, root, dataset, day).groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"))
+    files = spark.createDataFrame([(name, _day(day)) for name in names], "file_name string, ingest_date date")
+    return files.join(counts, files["file_name"] == counts["source_file"], "left").select(
+        "file_name", "ingest_date", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")
     )
 
 

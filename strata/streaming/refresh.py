@@ -2,12 +2,11 @@
 
 Every landing day repeats all months, so a refresh must replace the layers from
 the newest complete snapshot instead of appending the arrived rows.  The landed
-trip folder is read as a file stream; each micro-batch only signals that files
-arrived, and the rebuild reads the whole newest day whose landing has committed
-(its ``_SUCCESS`` marker exists), so a half-written day is never used.  The
-stream checkpoint records the files already seen, so a restart resumes without
-processing a day twice; a small table of refreshed days keeps the newest day
-refreshed, so a late older day never replaces a newer one.
+trip folder is read as a file stream, which records the files that arrived.  After
+it, each run compares the newest day whose landing has committed (its ``_SUCCESS``
+marker exists) with a small table of refreshed days.  So a half-written day is
+never used, one that commits later is found by the next run even if no new file
+came, no day is built twice, and a late older day never replaces a newer one.
 """
 
 from __future__ import annotations
@@ -77,22 +76,14 @@ def refresh_on_arrival(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.parquet(source)
 
-    def on_batch(batch: DataFrame, _batch_id: int) -> None:
-        # The batch only signals an arrival; the day to refresh is the newest one
-        # whose landing has committed, so a half-written day is never used.
-        complete = complete_days(spark, landing_root)
-        if not complete:
-            return
-        newest = complete[-1]
-        done = _newest_refreshed(spark, lake_root)
-        if done is not None and newest <= done:
-            return
-        refresh_day(spark, landing_root, lake_root, newest, zones)
-
     query = (
-        stream.writeStream.foreachBatch(on_batch)
+        stream.writeStream.foreachBatch(lambda batch, batch_id: None)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+    complete = complete_days(spark, landing_root)
+    done = _newest_refreshed(spark, lake_root)
+    if complete and (done is None or complete[-1] > done):
+        refresh_day(spark, landing_root, lake_root, complete[-1], zones)

@@ -59,3 +59,13 @@ def test_float_text_matches_repr_at_full_precision(spark):
     for v, text in df.select("x", float_text("x")).collect():
         assert text == repr(v), (v, text)
         assert _significant_digits(float(text)) <= 17
+
+
+def test_landed_text_that_only_looks_like_a_value(spark):
+    from strata.functions import parse
+
+    df = spark.createDataFrame([("5d",), ("0x1p3",), ("2023",), ("2023-01-01 00:00:00+05:00",), (" 1.9 ",), ("2023-01-01 10:00:00",)], "t string")
+    rows = df.select(parse.parse_int_text("t"), parse.parse_float_text("t"), parse.parse_timestamp_text("t").cast("string")).collect()
+    assert [r[0] for r in rows] == [None, None, 2023, None, 1, None]
+    assert [r[1] is None for r in rows] == [True, True, False, True, False, True]
+    assert [r[2] for r in rows] == [None] * 5 + ["2023-01-01 10:00:00"]

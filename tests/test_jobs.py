@@ -53,6 +53,10 @@ def test_refresh_replaces_from_newest_day_and_resumes(spark):
     assert sorted(days)[-1] == d3 and days.count(d3) == 1
     expected = taxi.fact_from_trusted(taxi.trusted_trips(lake.read_snapshot(spark, landing, "trips", d3)))
     assert fact.exceptAll(expected).count() == 0 and expected.exceptAll(fact).count() == 0
+    # Once it commits, the next run finds it although no new file came.
+    open(os.path.join(unfinished, "_SUCCESS"), "w").close()
+    refresh_on_arrival(spark, landing, lake_root, ckpt, _zones(spark))
+    assert spark.read.parquet(f"{lake_root}/refined/{jobs.FACT}").count() == 7
 
 
 def test_daily_run_is_repeatable(spark):

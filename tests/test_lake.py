@@ -79,11 +79,11 @@ def test_list_objects_includes_hidden_names(spark):
 
 def test_read_only_query_rejects_commands_and_caps_rows(spark):
     sqlstar.register_tables({"t_numbers": spark.range(100).withColumnRenamed("id", "n")})
-    out = sqlstar.read_only_query(spark, "SELECT n FROM t_numbers WHERE n >= %(lo)s ORDER BY n;", {"lo": 10, "unused": 1}, 5)
+    out = sqlstar.read_only_query(spark, "SELECT n FROM t_numbers WHERE n >= %(lo)s ORDER BY n;", {"lo": 10, "unused": 1}, 5, ["t_numbers"])
     assert [r.n for r in out.collect()] == [10, 11, 12, 13, 14]
     for bad in ("DROP TABLE t_numbers", "SELECT 1; SELECT 2", "CREATE TABLE x AS SELECT 1"):
         with pytest.raises(Exception):
-            sqlstar.read_only_query(spark, bad, {}, 5)
+            sqlstar.read_only_query(spark, bad, {}, 5, ["t_numbers"])
     assert spark.catalog.tableExists("t_numbers")
 
 
@@ -104,3 +104,51 @@ def test_command_line_report(spark, sf_small):
     out = os.path.join(_scratch(), "q1")
     cli.main(["report", "monthly_avg_fare", "--root", sf_small, "--out", out])
     assert spark.read.parquet(out).count() == 5
+
+
+# The queries below are made-up attempts to read or run something beyond the given tables.
+ESCAPES = [
+    "SELECT reflect('java.lang.System', 'getProperty', 'user.dir')",
+    "SELECT (SELECT max(java_method('java.lang.System', 'getProperty', 'user.dir'))) FROM trips",
+    "SELECT * FROM parquet.`/any/path`",
+    "SELECT * FROM trips WHERE EXISTS (SELECT 1 FROM other)",
+    "WITH a AS (SELECT * FROM other) SELECT * FROM a",
+    "WITH other AS (SELECT * FROM other) SELECT * FROM other",
+    "SELECT * FROM trips JOIN (SELECT * FROM json.`/any/path`) USING (id)",
+]
+
+
+@pytest.mark.parametrize("sql", ESCAPES)
+def test_queries_stay_within_their_tables(spark, sql):
+    sqlstar.register_tables({"trips": spark.range(3), "other": spark.range(3)})
+    with pytest.raises(PermissionError):
+        sqlstar.read_only_query(spark, sql, tables=["trips"])
+
+
+def test_query_results_keep_repeated_columns_and_tell_of_cuts(spark):
+    sqlstar.register_tables({"trips": spark.range(3)})
+    queries = [
+        ("WITH t AS (SELECT id FROM trips) SELECT a.id, b.id FROM t a JOIN lake.trips b ON a.id = b.id ORDER BY a.id", None),
+        ("SELECT id FROM trips WHERE id = %(id)s", '{"id": 1}'), ("SELECT nothing FROM trips", None),
+    ]
+    rows = sqlstar.run_queries(spark, spark.createDataFrame(queries, "sql string, params string"), ["trips"], max_rows=2, schema="lake").collect()
+    joined, one, failed = (next(r for r in rows if r["sql"] == q[0]) for q in queries)
+    assert (joined["columns"], joined["rows"], joined["truncated"]) == (["id", "id_2"], '[{"id": 0, "id_2": 0}, {"id": 1, "id_2": 1}]', True)
+    assert (one["rows"], one["truncated"]) == ('[{"id": 1}]', False)
+    assert not failed["ok"] and "nothing" in failed["error"]
+
+
+def test_lookup_with_standard_quotes(spark):
+    root = _scratch()
+    with open(f"{root}/lookup.csv", "w") as out:
+        out.write('LocationID,Zone\n1,"The ""Hub"", East"\n2,back\\slash\n')
+    landed = lake.land_lookup(spark, f"{root}/lookup.csv", f"{root}/landing", dt.date(2023, 6, 1))
+    assert {r["LocationID"]: r["Zone"] for r in landed.collect()} == {"1": 'The "Hub", East', "2": "back\\slash"}
+
+
+def test_month_without_rows_is_listed(spark):
+    root = _scratch()
+    for month, rows in ((1, 2), (2, 0)):
+        spark.range(rows).write.parquet(f"{root}/trips-{month}.parquet")
+    landed = lake.land_monthly(spark, f"{root}/trips-{{month}}.parquet", f"{root}/landing", dt.date(2023, 6, 1), months=[1, 2])
+    assert {r["file_name"]: r["rows"] for r in landed.collect()} == {"trips-1.parquet": 2, "trips-2.parquet": 0}
