@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.session import stored
 
 def mean_by(df: DataFrame, keys: Mapping[str, Column], value: str, name: str) -> DataFrame:
     """Mean of ``value`` per group of derived ``keys``, ordered by the keys."""
@@ -60,10 +61,11 @@ def breakdowns(
 def share_of_total(df: DataFrame, by: Sequence[str], value: str, name: str, share: str = "share") -> DataFrame:
     """Sum of ``value`` per group and its share of the overall sum (NULL when that is 0).
 
-    The overall sum is a scalar subquery evaluated once, not a window over all groups.
+    The groups are written once, and the overall sum is a scalar subquery over them, so
+    ``df`` is read once.
     """
-    total = df.agg(F.sum(F.col(value).cast("double"))).scalar()
-    grouped = df.groupBy(*by).agg(F.sum(F.col(value).cast("double")).alias(name))
+    grouped = stored(df.groupBy(*by).agg(F.sum(F.col(value).cast("double")).alias(name)), "sums")
+    total = grouped.agg(F.sum(name)).scalar()
     return grouped.withColumn(share, F.try_divide(F.col(name), F.nullif(total, F.lit(0.0))))
 
 

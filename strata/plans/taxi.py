@@ -10,6 +10,7 @@ data is used.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from strata.functions.codes import decode
 from strata.operators.conform import conform, rename_columns
 from strata.operators.quality import Rule, apply_rules
 from strata.operators.star import calendar_bounds, dim_calendar, dimension, lookup_dimension, number_rows
-from strata.session import read_table, reliable_checkpoint
+from strata.session import read_table, reliable_checkpoint, stored
 
 # Trusted trip columns in stored order with their target kinds.
 TRIP_SPEC: list[tuple[str, str]] = [
@@ -229,15 +230,15 @@ def previous_days(df: DataFrame, n: int, col: str = "ingest_date") -> list[_dt.d
     return [r[0] for r in days]
 
 
-def trusted_trips(day_rows: DataFrame, text: bool = False) -> DataFrame:
+def trusted_trips(day_rows: DataFrame, text: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """Conform one landing day of trips to the 19 typed columns and add four labels.
 
     ``text`` selects the parser for files landed as text, where ``'nan'``,
     ``'None'`` and ``'NaT'`` stand for missing values and the flag ``'None'`` is
-    NULL.  Columns outside the schema (source file, ingest date) are dropped.
+    NULL.  Columns outside the schema (source file, ingest date) are dropped, but for ``keep``.
     """
     spec = [(n, "text_or_null" if (text and n == "store_and_fwd_flag") else k) for n, k in TRIP_SPEC]
-    typed = conform(day_rows, spec)
+    typed = conform(day_rows, spec, keep=keep)
     return typed.select(
         "*", *[decode(code, mapping, BLANK).alias(label) for label, code, mapping in LABELS]
     )
@@ -289,15 +290,17 @@ def coded_dimension(business: DataFrame, which: str) -> DataFrame:
 def coded_dimensions(business: DataFrame, materialize: bool = False) -> tuple[dict[str, DataFrame], DataFrame]:
     """All four coded dimensions and the calendar bounds from one pass over the trips.
 
-    Grouping sets collect every dimension's distinct (code, label) pairs and the
-    global pickup and drop-off extent in a single aggregation; the small result is
+    Trips are grouped once by all codes, with their pickup and drop-off extent, and that
+    small table is written.  Grouping sets over it give every dimension's distinct
+    (code, label) pairs and the overall extent; they are
     numbered once for all dimensions (and, with ``materialize``, written once to
     the checkpoint folder).  Returns the dimensions by table name and a one-row
     ``(dt_inicio, dt_fim)`` frame.
     """
     pairs = [[code, label] for _t, _sk, code, label in CODED_DIMENSIONS]
     cols = [c for pair in pairs for c in pair]
-    agg = business.groupingSets([*pairs, []], *cols).agg(
+    codes = stored(business.groupBy(*cols).agg(F.min(PICKUP).alias(PICKUP), F.max(DROPOFF).alias(DROPOFF)), "trip-codes")
+    agg = codes.groupingSets([*pairs, []], *cols).agg(
         F.grouping_id(*cols).alias("_gid"), F.min(PICKUP).alias("_lo"), F.max(DROPOFF).alias("_hi")
     )
     n = len(cols)
