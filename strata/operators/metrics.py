@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from strata.session import stored
 
+
 def mean_by(df: DataFrame, keys: Mapping[str, Column], value: str, name: str) -> DataFrame:
     """Mean of ``value`` per group of derived ``keys``, ordered by the keys."""
     grouped = df.groupBy(*[expr.alias(k) for k, expr in keys.items()])
