@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.words import MIX, word_hashes
@@ -67,19 +67,6 @@ def shared_grams(docs: DataFrame, grams: DataFrame, size: int) -> DataFrame:
     return docs.mapInPandas(batches, "doc long, words string, grams array<long>")
 
 
-def rare_seeds(grams: DataFrame, shared: DataFrame, min_shared: int) -> DataFrame:
-    """The runs of each item that are enough to find every document sharing ``min_shared`` of them.
-
-    Such a document can miss all but the ``min_shared - 1`` most frequent runs, so those are left
-    out and the rarer ones join.  A limit on frequency would lose passages that many documents hold.
-    """
-    counts = shared.select(F.explode("grams").alias("gram")).groupBy("gram").agg(F.count(F.lit(1)).alias("documents"))
-    distinct = grams.select("item", "gram").distinct().join(counts, "gram", "left")
-    frequent_first = Window.partitionBy("item").orderBy(F.desc_nulls_last("documents"), "gram")
-    ranked = distinct.withColumns({"rank": F.row_number().over(frequent_first), "runs": F.count(F.lit(1)).over(Window.partitionBy("item"))})
-    return ranked.where(F.col("rank") >= F.least(F.lit(min_shared), F.col("runs"))).select("item", "gram")
-
-
 def local_alignment(document: np.ndarray, item: np.ndarray) -> float:
     """The Smith-Waterman score of the best aligned stretch, as a share of the item's own score.
 
@@ -96,12 +83,26 @@ def local_alignment(document: np.ndarray, item: np.ndarray) -> float:
     return best / (MATCH * len(item)) if len(item) else 0.0
 
 
+def seeded_alignment(document: np.ndarray, item: np.ndarray, size: int, min_score: float) -> float:
+    """The ``local_alignment`` of the stretches around shared runs of ``size`` words, 0 if it can't reach ``min_score``.
+
+    An alignment that scores above zero spans less than twice the item's words, and its score is at
+    most the share of the item's words that the stretch holds.
+    """
+    places = np.flatnonzero(np.isin(gram_hashes(document, size), gram_hashes(item, size)))
+    reach, best = 2 * len(item), 0.0
+    for near in np.split(places, np.flatnonzero(np.diff(places) > reach) + 1) if len(places) else []:
+        stretch = document[max(0, near[0] - reach) : near[-1] + size + reach]
+        if np.isin(item, stretch).mean() >= min_score:
+            best = max(best, local_alignment(stretch, item))
+    return best
+
+
 def find_leaks(
     docs: DataFrame,
     items: DataFrame,
     min_score: float = 0.5,
-    gram_words: int = 5,
-    min_shared: int = 3,
+    gram_words: int = 3,
     id_col: str = "doc_id",
     text_col: str = "text",
     item_col: str = "item_id",
@@ -109,12 +110,12 @@ def find_leaks(
 ) -> DataFrame:
     """Documents that hold a test item, as (``id_col``, ``item_col``, ``score``).
 
-    A document must share ``min_shared`` runs of ``gram_words`` words with the item (or all, if the
-    item has fewer); the rarer ones of those runs join the two tables.  Then a local alignment of the
-    whole document with the item must reach ``min_score`` of a full copy's score, which edits,
-    insertions and gaps lower.  Case and punctuation don't count.  Items and documents with fewer
-    words than a run match nothing, nor do null texts.  Repeated rows count once, and either table
-    may be empty.
+    Every run of ``gram_words`` words that both hold joins a document to an item.  Then a local
+    alignment of the two must reach ``min_score`` of a full copy's score, which edits, insertions and
+    gaps lower.  With a quarter of an item's words replaced, removed or inserted, the score is about
+    0.5 and some run of three words is intact wherever the edits are, so one shared run has to do.
+    Case and punctuation don't count.  Items and documents with fewer words than a run match
+    nothing, nor do null texts.  Repeated rows count once, and either table may be empty.
 
     Documents are read once: a bit table of fixed size tells which may share a run with an item,
     and only those are stored with their text for the joins.
@@ -123,13 +124,14 @@ def find_leaks(
     grams = stored(item_grams(tests, gram_words), "item-grams")
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("words")).dropna()
     shared = stored(shared_grams(texts, grams, gram_words), "shared-grams")
-    seeds = stored(rare_seeds(grams, shared, min_shared), "seeds")
+    seeds = grams.select("item", "gram").distinct()
     pairs = shared.select("doc", F.explode("grams").alias("gram")).join(seeds, "gram").select("doc", "item").distinct()
     both = stored(pairs, "pairs").join(shared.select("doc", "words"), "doc").join(tests.withColumnRenamed("words", "item_words"), "item")
 
     def align(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            scores = [local_alignment(word_hashes(d), word_hashes(i)) for d, i in zip(frame["words"], frame["item_words"])]
+            hashed = {text: word_hashes(text) for column in ("words", "item_words") for text in frame[column].unique()}
+            scores = [seeded_alignment(hashed[d], hashed[i], gram_words, min_score) for d, i in zip(frame["words"], frame["item_words"])]
             yield frame[["doc", "item"]].assign(score=scores)
 
     scored = both.select("doc", "item", "words", "item_words").mapInPandas(align, "doc long, item long, score double")
