@@ -19,28 +19,44 @@ INLINE = {
 }
 #: Elements that never hold the main text.
 BOILERPLATE = {
-    "aside", "button", "canvas", "datalist", "dialog", "embed", "footer", "form", "head", "header", "iframe", "input", "menu", "nav", "noscript",
+    "aside", "button", "canvas", "datalist", "dialog", "embed", "footer", "head", "header", "iframe", "input", "menu", "nav", "noscript",
     "object", "option", "script", "select", "style", "svg", "template", "textarea", "title",
 }
-#: Words in a class, id or role that mark menus, notices, adverts, sidebars and comments.
+#: Classes, ids and roles that mark menus, notices, adverts, sidebars and comments.
 BOILERPLATE_NAMES = {
     "ad", "ads", "advert", "advertisement", "advertising", "alert", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "complementary",
     "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "gdpr", "header", "masthead", "menu", "modal", "nav", "navbar", "navigation",
     "newsletter", "notice", "popup", "promo", "promoted", "related", "replies", "reply", "search", "share", "sharing", "sidebar", "social", "sponsor",
     "sponsored", "subscribe", "toolbar", "widget",
 }
+#: Those that mark what readers wrote, which may be longer than the main text.
+COMMENT_NAMES = {"comment", "comments", "disqus", "replies", "reply"}
+#: Words that only say which part of such a block it is, as in comments-area.
+PART_NAMES = {"area", "bar", "body", "box", "item", "links", "list", "section"}
 #: Elements that end when one of the same set starts.
 SIBLINGS = [{"li"}, {"dt", "dd"}, {"option"}, {"tr"}, {"td", "th"}, {"thead", "tbody", "tfoot"}]
 ARTICLE = {"article", "main"}
 
 
+def boilerplate_name(names: str) -> str | None:
+    """``comment`` or ``layout`` if one of the ``names`` marks such a block as a whole, else null.
+
+    All words of a name have to fit: has-sidebar and no-comments tell of the page, not of the block.
+    """
+    for name in names.lower().split():
+        words = set(re.findall(r"[a-z]+", name))
+        if words & BOILERPLATE_NAMES and words <= BOILERPLATE_NAMES | PART_NAMES:
+            return "comment" if words & COMMENT_NAMES else "layout"
+    return None
+
+
 class Node:
     """A block of the page: its text and child blocks in order, with what its density needs."""
 
-    __slots__ = ("tag", "parent", "parts", "chars", "link_chars", "tags", "link_tags", "skipped")
+    __slots__ = ("tag", "parent", "parts", "chars", "link_chars", "tags", "link_tags", "skipped", "named")
 
-    def __init__(self, tag: str, parent: Node | None, skipped: bool = False):
-        self.tag, self.parent, self.skipped = tag, parent, skipped
+    def __init__(self, tag: str, parent: Node | None, skipped: bool = False, named: str | None = None):
+        self.tag, self.parent, self.skipped, self.named = tag, parent, skipped, named
         self.parts: list[str | Node] = []
         self.chars = self.link_chars = self.tags = self.link_tags = 0
 
@@ -75,10 +91,11 @@ class PageParser(HTMLParser):
             self.node.parts.append(" ")
             return
         self._end_implied(tag)
-        names = {w for k, v in attrs if k in ("class", "id", "role") and v for w in re.split(r"[^a-z]+", v.lower())}
+        page = tag in ("body", "html")
         hidden = any(k == "hidden" or (k == "aria-hidden" and v == "true") for k, v in attrs)
-        unwanted = tag in BOILERPLATE or (tag not in ("body", "html") and (hidden or bool(names & BOILERPLATE_NAMES)))
-        node = Node(tag, self.node, self.node.skipped or unwanted)
+        named = boilerplate_name(" ".join(v for k, v in attrs if k in ("class", "id", "role") and v)) or ("layout" if tag == "form" else None)
+        skipped = self.node.skipped or tag in BOILERPLATE or (hidden and not page)
+        node = Node(tag, self.node, skipped, None if page else named)
         self.node.parts.append(node)
         self.node, self.links = node, 0
         if tag == "body" and self.body is None:
@@ -118,6 +135,31 @@ def _blocks_below(top: Node) -> list[Node]:
     return found
 
 
+def _skip_named(body: Node) -> None:
+    """Skip the blocks that a name or a form marks as boilerplate, but none that holds the main text.
+
+    That is a block with an article or main element in it or, on a page without any, with most of
+    the text outside links.
+    Comments may have both, so they stay only where the page has nothing else.
+    """
+    for kind in ("comment", "layout"):
+        blocks = _blocks_below(body)
+        if not any(n.named == kind for n in blocks):
+            continue
+        text = {id(n): n.chars - n.link_chars for n in blocks}
+        articles = dict.fromkeys(text, 0)
+        for node in reversed(blocks[1:]):
+            text[id(node.parent)] += text[id(node)]
+            articles[id(node.parent)] += articles[id(node)] + (node.tag in ARTICLE and node.named != "comment")
+        whole, all_articles = text[id(body)], articles[id(body)]
+        for node in blocks:
+            held, inside = text[id(node)], articles[id(node)]
+            if node.named == "comment" == kind:
+                node.skipped = held < whole and not 0 < inside == all_articles
+            elif node.named == "layout" == kind:
+                node.skipped = not inside and (all_articles > 0 or 2 * held <= whole)
+
+
 def _main_nodes(body: Node) -> list[Node]:
     """The subtree with the highest sum of child densities, and what is as dense beside the way to it."""
     blocks = _blocks_below(body)
@@ -167,7 +209,10 @@ def main_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     body = parser.body or parser.root
-    return "" if body.skipped else _text_of(body, _main_nodes(body))
+    if body.skipped:
+        return ""
+    _skip_named(body)
+    return _text_of(body, _main_nodes(body))
 
 
 def extract_main_text(html: Column) -> Column:

@@ -78,6 +78,22 @@ def test_page_text_is_the_article(tag):
     assert text == "Head­line First part of it. Second <part> with many more words to read in it. one two"
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<div class="content has-sidebar">{}</div>',
+        '<article class="post no-comments">{}</article>',
+        '<form id="aspnetForm"><div>{}</div></form>',
+        '<div class="sidebar"><main>{}</main></div>',
+        '<div id="widget">{}</div><div class="comments-area"><article class="comment">' + "A reply. " * 90 + "</article></div>",
+    ],
+)
+def test_names_around_the_article_dont_hide_it(page):
+    text = "A long sentence of the article, with all that it has to tell."
+    menu = '<div class="menu">Sections of this site</div>'
+    assert main_text(f"<body>{menu}{page.format(f'<p>{text}</p>' * 2)}</body>") == f"{text} {text}"
+
+
 def test_pages_without_text(spark):
     pages = spark.createDataFrame([(1, None, "old"), (2, "", "old"), (3, "<p>x", "old"), (3, "<p>x", "old")], "id long, html string, text string")
     assert sorted(map(tuple, extract_pages(pages).collect())) == [(1, ""), (2, ""), (3, "x"), (3, "x")]
