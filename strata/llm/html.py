@@ -174,9 +174,6 @@ def _main_nodes(body: Node) -> list[Node]:
     while node is not body:
         path.append(node)
         node = node.parent
-    article = next((n for n in reversed(path) if n.tag in ARTICLE), None)
-    if article:
-        return [article]
     threshold = min(n.density() for n in [*path, body])
     on_path, chosen = {id(n) for n in path}, []
     if best is body:

@@ -94,6 +94,12 @@ def test_names_around_the_article_dont_hide_it(page):
     assert main_text(f"<body>{menu}{page.format(f'<p>{text}</p>' * 2)}</body>") == f"{text} {text}"
 
 
+def test_links_beside_the_text_in_main_are_left_out():
+    text = "A long sentence of the article, with all that it has to tell."
+    links = "".join(f"<li><a href=/{i}>Another story {i}</a></li>" for i in range(9))
+    assert main_text(f"<body><main><div>{f'<p>{text}</p>' * 3}</div><ul>{links}</ul></main></body>") == " ".join([text] * 3)
+
+
 def test_pages_without_text(spark):
     pages = spark.createDataFrame([(1, None, "old"), (2, "", "old"), (3, "<p>x", "old"), (3, "<p>x", "old")], "id long, html string, text string")
     assert sorted(map(tuple, extract_pages(pages).collect())) == [(1, ""), (2, ""), (3, "x"), (3, "x")]
