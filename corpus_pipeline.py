@@ -12,7 +12,7 @@ from strata.llm.decontamination import drop_leaks
 from strata.llm.mixing import mix_sources
 from strata.llm.quality import select_documents
 from strata.llm.queries import CURRICULUM, ROW_BYTES, SHARDS, read_ratings
-from strata.llm.sharding import shard_by_bytes
+from strata.llm.sharding import number_as_written, shard_by_bytes
 from strata.llm.simhash import drop_near_duplicates
 from strata.llm.words import word_count
 from strata.session import read_table, stored
@@ -47,9 +47,9 @@ def mix_in_training_order(spark: SparkSession, docs: DataFrame, root: str) -> Da
 
 
 def shard_for_training(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Deal the documents to shards of equal bytes, with their slot in the shard."""
+    """Deal the documents to shards of equal bytes; the slots of each keep the order of ``docs``."""
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES
-    return shard_by_bytes(docs, SHARDS, size)
+    return shard_by_bytes(number_as_written(docs, "_order"), SHARDS, size, order_col="_order").drop("_order")
 
 
 STAGES = [

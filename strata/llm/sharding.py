@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from math import ceil
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,6 +67,21 @@ def splitters(keyed: DataFrame, shards: int, tolerance: float = 0.001) -> list[i
     return cuts
 
 
+def number_as_written(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` with their number from 0 as ``name``, in the order in which their Parquet files hold them.
+
+    Rows that don't come straight from files are written first.
+    """
+    place = [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")]
+    try:
+        placed = rows.select("*", *place)
+    except AnalysisException:
+        placed = stored(rows, "written").select("*", *place)
+    before = F.sum("rows").over(Window.orderBy("_file")) - F.col("rows")
+    starts = stored(placed.groupBy("_file").agg(F.count(F.lit(1)).alias("rows")).select("_file", before.alias("_start")), "file-starts")
+    return placed.join(F.broadcast(starts), "_file").withColumn(name, F.col("_start") + F.col("_row")).drop("_file", "_row", "_start")
+
+
 def shard_by_bytes(
     rows: DataFrame,
     shards: int,
@@ -73,6 +89,7 @@ def shard_by_bytes(
     id_col: str = "doc_id",
     group_col: str = "text",
     piece_bytes: int = 256 << 20,
+    order_col: str | None = None,
 ) -> DataFrame:
     """``rows`` with their ``shard`` (from 0) and ``slot`` (from 0 in each shard, without gaps).
 
@@ -82,18 +99,22 @@ def shard_by_bytes(
     Nulls are a group like any other.  Columns named shard or slot are replaced, and an empty
     table gives no rows.
 
-    The rows move once.  A shard above ``piece_bytes`` is dealt to several tasks by id, whose
-    slots follow each other.
+    Slots follow that order too, or ``order_col`` if given: the rows' numbers from 0.
+
+    The rows move once.  A shard above ``piece_bytes`` is dealt to several tasks by id, or by
+    ranges of ``order_col``, whose slots follow each other.
     """
     key = sort_key(F.col(group_col), F.col(id_col))
-    spread = _hash31(F.col(id_col), 2)
+    spread = F.col(order_col).cast("long") if order_col else _hash31(F.col(id_col), 2)
     keyed = stored(rows.select(key.alias("key"), size.cast("long").alias("bytes"), spread.alias("spread")), "shard-keys")
     cuts = splitters(keyed, shards)
-    pieces = max(1, ceil((keyed.agg(F.sum("bytes")).first()[0] or 0) / shards / piece_bytes))
+    held, number = keyed.agg(F.sum("bytes"), F.count(F.lit(1))).first()
+    pieces = max(1, ceil((held or 0) / shards / piece_bytes))
+    piece = F.floor(F.col("spread") * pieces / max(1, number)) if order_col else F.pmod("spread", F.lit(pieces))
 
     def place(df: DataFrame) -> DataFrame:
         passed = F.filter(F.lit(cuts).cast("array<bigint>"), lambda cut: cut <= F.col("key"))
-        return df.withColumns({"shard": F.size(passed), "piece": F.pmod("spread", F.lit(pieces))}).drop("spread")
+        return df.withColumns({"shard": F.size(passed), "piece": piece})
 
     order = Window.partitionBy("shard").orderBy("piece")
     starts = (
@@ -104,7 +125,7 @@ def shard_by_bytes(
     )
     row = F.struct(*[F.col(f"`{c}`") for c in rows.columns if c.lower() not in ("shard", "slot")])
     dealt = place(rows.select(row.alias("row"), key.alias("key"), spread.alias("spread")))
-    within = F.row_number().over(Window.partitionBy("shard", "piece").orderBy("key", f"row.{id_col}"))
+    within = F.row_number().over(Window.partitionBy("shard", "piece").orderBy(*(["spread"] if order_col else ["key", f"row.{id_col}"])))
     return (
         dealt.withColumn("slot", within.cast("long") - 1)
         .join(F.broadcast(stored(starts, "shard-starts")), ["shard", "piece"])

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline as pipeline
+from strata.session import stored
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -40,6 +41,18 @@ def test_sharding_and_copies_keep_odd_rows(spark, docs):
     assert sharded.agg(F.min("shard"), F.max("shard")).first() == (0, pipeline.SHARDS - 1)
 
 
+def test_shards_keep_the_training_order(spark, docs):
+    mixed = stored(pipeline.mix_in_training_order(spark, docs.where("doc_id < 300").dropDuplicates(["doc_id"]), ""))
+    written = mixed.select("doc_id", "_metadata.file_path", "_metadata.row_index").orderBy("file_path", "row_index")
+    order = [r["doc_id"] for r in written.collect()]
+    shards = {}
+    for row in pipeline.shard_for_training(spark, mixed, "").orderBy("shard", "slot").collect():
+        shards.setdefault(row["shard"], []).append(row["doc_id"])
+    assert sum(map(len, shards.values())) == len(order)
+    for ids in shards.values():
+        assert ids == [i for i in order if i in set(ids)]
+
+
 def test_stages_take_empty_tables(spark, docs):
     for stage in (pipeline.keep_one_of_each_group, pipeline.mix_in_training_order, pipeline.shard_for_training):
         assert stage(spark, docs.limit(0), "").count() == 0
