@@ -140,7 +140,7 @@ def find_leaks(
 
 
 def drop_leaks(docs: DataFrame, items: DataFrame, **settings) -> DataFrame:
-    """``docs`` without the documents that ``find_leaks`` reports; rows without an id or a text stay."""
-    id_col = settings.get("id_col", "doc_id")
-    leaks = stored(find_leaks(docs, items, **settings).select(id_col).distinct(), "leaks")
-    return docs.join(leaks, id_col, "left_anti")
+    """``docs`` without the documents that ``find_leaks`` reports, each row judged by itself; rows without a text stay."""
+    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    leaks = stored(find_leaks(numbered, items, **{**settings, "id_col": "_row"}).select("_row").distinct(), "leaks")
+    return numbered.join(leaks, "_row", "left_anti").drop("_row")

@@ -105,9 +105,11 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """``docs`` with one document of each SimHash group: the one with the smallest id.
 
-    All columns are kept.  Rows that share an id stay or go together, and rows without
-    an id stay.
+    All columns are kept.  Each row counts by itself, so null and repeated ids do no harm; a row
+    without an id stays only if its group has no other.
     """
-    groups = simhash_groups(docs, id_col, text_col, shingle_words, max_bits)
-    copies = stored(groups.where(F.col("component_id") != F.col(id_col)).select(id_col).distinct(), "copies")
-    return docs.join(copies, id_col, "left_anti")
+    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    groups = simhash_groups(numbered, "_row", text_col, shingle_words, max_bits)
+    first = F.min(F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), "_row"))
+    firsts = numbered.select("_row", id_col).join(groups, "_row").groupBy("component_id").agg(first.alias("first"))
+    return numbered.join(stored(firsts.select("first._row"), "firsts"), "_row", "left_semi").drop("_row")
