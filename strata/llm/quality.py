@@ -56,6 +56,7 @@ class GradeModel:
     known: np.ndarray
     weights: np.ndarray
     thresholds: np.ndarray
+    rated: int
 
     def tails(self, texts: pd.Series) -> np.ndarray:
         """For each text, the probabilities that its grade is at least 1, 2, ..."""
@@ -116,7 +117,7 @@ def fit_grades(found: list[np.ndarray], grades: np.ndarray, levels: int) -> Grad
         weights = weights + STEP * moves[0] / np.sqrt(seen[0])
         lowest = lowest + STEP * moves[1] / np.sqrt(seen[1])
         gaps = gaps + STEP * moves[2] / np.sqrt(seen[2])
-    return GradeModel(known, telling * weights, lowest + np.concatenate([[0.0], np.cumsum(np.exp(gaps))]))
+    return GradeModel(known, telling * weights, lowest + np.concatenate([[0.0], np.cumsum(np.exp(gaps))]), len(grades))
 
 
 def train_grades(docs: DataFrame, ratings: DataFrame, max_rows: int = 6000, id_col: str = "doc_id", text_col: str = "text") -> GradeModel:
@@ -154,5 +155,10 @@ def grade_documents(docs: DataFrame, model: GradeModel, text_col: str = "text")
 
 
 def select_documents(docs: DataFrame, ratings: DataFrame, min_best: float = 0.8, **settings) -> DataFrame:
-    """The documents whose grade is the best one with probability ``min_best``, with their grades."""
-    return grade_documents(docs, train_grades(docs, ratings, **settings)).where(F.col("best_grade") >= min_best)
+    """The documents whose grade is the best one with probability ``min_best``, with their grades.
+
+    If none of the documents is rated, nothing tells them apart and all stay.
+    """
+    model = train_grades(docs, ratings, **settings)
+    graded = grade_documents(docs, model)
+    return graded.where(F.col("best_grade") >= min_best) if model.rated else graded

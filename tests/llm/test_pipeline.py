@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline as pipeline
+from strata.llm.quality import select_documents
 from strata.session import stored
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -53,6 +54,11 @@ def test_shards_keep_the_training_order(spark, docs):
         assert ids == [i for i in order if i in set(ids)]
 
 
+def test_all_documents_stay_without_ratings(spark, docs):
+    for ratings in ([], [(999999, 2)]):
+        assert select_documents(docs, spark.createDataFrame(ratings, "doc_id long, grade int")).count() == docs.count()
+
+
 def test_stages_take_empty_tables(spark, docs):
     for stage in (pipeline.keep_one_of_each_group, pipeline.mix_in_training_order, pipeline.shard_for_training):
         assert stage(spark, docs.limit(0), "").count() == 0
