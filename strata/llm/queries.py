@@ -25,6 +25,17 @@ SHARDS = 40
 ROW_BYTES = 16
 BLOCKED_URLS = ["net/", "example.com/de/"]
 ALLOWED_URLS = ["example.net/en/", "org/fr/"]
+#: Common public suffixes of two labels.
+LONG_SUFFIXES = [
+    f"{kind}.{country}"
+    for country, kinds in {
+        "ar": "com gob org", "au": "com edu gov net org", "br": "com edu gov net org", "cn": "com edu gov net org", "hk": "com org",
+        "id": "ac co go or", "il": "ac co org", "in": "ac co gov net org", "jp": "ac co go ne or", "kr": "ac co go or", "mx": "com gob org",
+        "my": "com", "nz": "ac co govt net org", "pl": "com net org", "sg": "com edu", "th": "ac co go", "tr": "com edu gov org",
+        "tw": "com edu gov org", "ua": "com", "uk": "ac co gov ltd me net org plc sch", "za": "ac co gov org",
+    }.items()
+    for kind in kinds.split()
+]
 #: Mean weights 5, 2 and 1; the first kind of source leads at the start, the last at the end.
 CURRICULUM = [Schedule(((0, 6), (1, 4))), Schedule(((0, 2), (1, 2))), Schedule(((0, 0.5), (1, 1.5)))]
 
@@ -86,7 +97,7 @@ def filter_urls(spark: SparkSession, root: str) -> DataFrame:
     pages = read_table(spark, root, "pages").select("page_id", "url")
     shown = pages.withColumn("doc_id", F.regexp_extract(url_path(F.col("url")), r"(\d+)", 1).try_cast("long"))
     labels = read_table(spark, root, "labels").groupBy("doc_id").agg(F.bool_or((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
-    judged = judge_urls(shown.join(labels, "doc_id", "left"), block=BLOCKED_URLS, allow=ALLOWED_URLS)
+    judged = judge_urls(shown.join(labels, "doc_id", "left"), block=BLOCKED_URLS, allow=ALLOWED_URLS, long_suffixes=LONG_SUFFIXES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "bad_rate")
 
 

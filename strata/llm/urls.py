@@ -88,17 +88,26 @@ def host_reputation(outcomes: DataFrame, long_suffixes: Sequence[str] = (), devi
     return stored(known.select("host", F.col("rate").alias("bad_rate"), (F.col("rate") - deviations * error).alias("at_least")), "reputation")
 
 
-def judge_urls(pages: DataFrame, block: Sequence[str], allow: Sequence[str], max_bad: float = 0.5, url_col: str = "url", bad_col: str = "bad") -> DataFrame:
+def judge_urls(
+    pages: DataFrame,
+    block: Sequence[str],
+    allow: Sequence[str],
+    max_bad: float = 0.5,
+    url_col: str = "url",
+    bad_col: str = "bad",
+    long_suffixes: Sequence[str] = (),
+) -> DataFrame:
     """``pages`` with ``host``, ``path``, the ``rule`` that decided, ``bad_rate`` and the ``verdict``.
 
     Where no rule fits, a page is blocked if its host's rate of bad pages is above ``max_bad``
-    with confidence, by the outcomes in ``bad_col``.  Pages without a url share the empty host.
+    with confidence, by the outcomes in ``bad_col``.  ``long_suffixes`` are the public suffixes of
+    two labels, such as co.uk, below which each name is a site of its own.  Pages without a url share the empty host.
     Columns that have these names already are replaced; repeated rows are judged alike.
     """
     made = ["host", "path", "rule", "bad_rate", "verdict"]
     kept = F.struct(*[F.col(f"`{c}`") for c in pages.columns if c.lower() not in made])
     split = pages.select(kept.alias("page"), url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path"), F.col(bad_col).alias("bad"))
-    reputation = host_reputation(split.select("host", "bad"))
+    reputation = host_reputation(split.select("host", "bad"), long_suffixes)
     rule = matching_rule(F.col("host"), F.col("path"), [*block, *allow])
     ruled = split.withColumn("rule", rule).join(reputation, "host")
     verdict = (

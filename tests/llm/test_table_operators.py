@@ -66,6 +66,13 @@ def test_urls_follow_the_longest_rule_then_the_host(spark):
     assert host_reputation(spark.createDataFrame([], "host string, bad boolean")).count() == 0
 
 
+def test_sites_below_a_long_suffix_are_apart(spark):
+    rows = [(f"http://www.bad.co.uk/{i}", True) for i in range(40)] + [(f"http://a{i % 8}.good.co.uk/{i}", False) for i in range(40)]
+    pages = spark.createDataFrame([*rows, ("http://new.good.co.uk/", None)], "url string, bad boolean")
+    new = lambda **more: judge_urls(pages, ["x/"], [], **more).where("host = 'new.good.co.uk'").first()["bad_rate"]
+    assert new(long_suffixes=["co.uk"]) < 0.2 < new()
+
+
 PAGE = """<html><head><title>T &amp; t</title><script>var a="<p>no</p>";</script></head><body><header>Top</header>
 <nav><a href=/>Home</a></nav><div class="cookie-notice">We use cookies</div>
 <{tag}><h2>Head&shy;line</h2><p><b>First  part<br>of <a href=x>it</a>.<p>Second &lt;part&gt; with many more words to read in it.
