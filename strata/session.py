@@ -7,9 +7,13 @@ folder (``spark.checkpoint.dir``), never to a machine-local temporary folder.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, wiring it into the context if needed."""
@@ -42,15 +46,48 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return folder
 
 
+@contextmanager
+def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Let Spark remove the shuffle files of the queries started within, as soon as each has ended."""
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
+def _write_and_read(df: DataFrame, path: str) -> DataFrame:
+    with _shuffles_removed(df.sparkSession):
+        df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def stored(df: DataFrame, name: str = "table") -> DataFrame:
     """Write ``df`` to a work folder and read it back.
 
     This cuts lineage like a checkpoint; beyond that Spark knows the size of what
     it reads, so that it broadcasts a small table in a join and shuffles a large one.
+    Nothing reads the shuffles behind the written table again, so their files go at once.
     """
-    path = f"{work_dir(df.sparkSession, name)}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _write_and_read(df, f"{work_dir(df.sparkSession, name)}/rows")
+
+
+@contextmanager
+def scratch(spark: SparkSession, name: str) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """A function like ``stored`` whose tables are deleted when the block ends.
+
+    Only what is computed within the block may read them.
+    """
+    folder = work_dir(spark, name)
+    try:
+        yield lambda df, table: _write_and_read(df, f"{folder}/{table}")
+    finally:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
