@@ -8,10 +8,12 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.audit import audit_filters, repetitive, short, shouting
 from strata.llm.decontamination import find_leaks
 from strata.llm.html import extract_pages
 from strata.llm.mixing import Schedule, mix_sources
 from strata.llm.quality import select_documents
+from strata.llm.resampling import resample
 from strata.llm.secrets import KINDS, render_spans, scan_secrets
 from strata.llm.sharding import shard_by_bytes
 from strata.llm.simhash import simhash_groups
@@ -135,3 +137,19 @@ def select_quality_documents(spark: SparkSession, root: str) -> DataFrame:
     """The documents worth training on, with the grades that the classifier expects of them."""
     selected = select_documents(read_table(spark, root, "documents"), read_ratings(spark, root))
     return selected.select("doc_id", "source", "expected_grade", "best_grade")
+
+
+def draw_benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words resemble those of the benchmark's items."""
+    drawn = resample(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"), percent=10, min_words=20)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def audit_text_filters(spark: SparkSession, root: str) -> DataFrame:
+    """What five filters remove from each source, at every step of every order.
+
+    A: short texts, B: repetitive ones, C: shouting, D: markup or code characters, E: copies.
+    """
+    text = F.col("text")
+    filters = {"A": short(text, 200), "B": repetitive(text, 50), "C": shouting(text, 2), "D": text.rlike(r"[#$%&*|]")}
+    return audit_filters(read_table(spark, root, "documents"), filters, read_table(spark, root, "labels"), copies="E")
