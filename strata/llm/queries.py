@@ -13,6 +13,7 @@ from strata.llm.decontamination import find_leaks
 from strata.llm.html import extract_pages
 from strata.llm.mixing import Schedule, mix_sources
 from strata.llm.quality import select_documents
+from strata.llm.repeats import cut_repeats
 from strata.llm.resampling import resample
 from strata.llm.secrets import KINDS, render_spans, scan_secrets
 from strata.llm.sharding import shard_by_bytes
@@ -153,3 +154,16 @@ def audit_text_filters(spark: SparkSession, root: str) -> DataFrame:
     text = F.col("text")
     filters = {"A": short(text, 200), "B": repetitive(text, 50), "C": shouting(text, 2), "D": text.rlike(r"[#$%&*|]")}
     return audit_filters(read_table(spark, root, "documents"), filters, read_table(spark, root, "labels"), copies="E")
+
+
+def cut_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document repeats passages of 50 bytes from earlier ones, with a checksum of the rest."""
+    left = cut_repeats(read_table(spark, root, "documents"), length=50)
+    removed = F.aggregate("repeats", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    return left.select(
+        "doc_id",
+        (F.octet_length("kept") + removed).alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("repeats").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
