@@ -21,8 +21,8 @@ GRAM = 16
 PIECE = 1 << 18
 PLACE_BITS = np.uint64(24)
 LAST_ID = (1 << 63) - 1
-ROWS_AT_ONCE = 1 << 18
-PASSAGE_COLUMNS = ["row", "doc", "start", "count", "anchor", "digest", "passage"]
+BYTES_AT_ONCE = 1 << 22
+RUNS_AT_ONCE = 1 << 14
 
 
 def utf8(text: str | None) -> np.ndarray:
@@ -56,43 +56,45 @@ def window_runs(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray,
     return tuple(np.concatenate(column) for column in zip(*runs))
 
 
+def _in_parts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of ``frames`` with the column ``text`` as bytes, some megabytes of them at a time."""
+    for frame in frames:
+        data = [utf8(text) for text in frame["text"]]
+        part = np.cumsum([len(d) for d in data]) // BYTES_AT_ONCE
+        yield from (rows for _, rows in frame.assign(text=data).groupby(part))
+
+
 def _anchors(docs: DataFrame, length: int) -> DataFrame:
     """The ``window_runs`` of every text."""
 
     def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            parts, size = [], 0
-            for row, doc, text in zip(frame["row"], frame["doc"], frame["text"]):
-                start, count, anchor = window_runs(utf8(text), length)
-                parts.append(pd.DataFrame({"row": row, "doc": doc, "start": start, "count": count, "anchor": anchor}))
-                size += len(start)
-                if size > ROWS_AT_ONCE:
-                    yield pd.concat(parts)
-                    parts, size = [], 0
-            if parts:
-                yield pd.concat(parts)
+        for frame in _in_parts(frames):
+            runs = [window_runs(data, length) for data in frame["text"]]
+            start, count, anchor = map(np.concatenate, zip(*runs))
+            held = [len(starts) for starts, _, _ in runs]
+            same = {column: np.repeat(frame[column].to_numpy(), held) for column in ("row", "doc")}
+            yield pd.DataFrame({**same, "start": start, "count": count, "anchor": anchor})
 
     return docs.mapInPandas(batches, "row long, doc long, start int, count int, anchor long")
 
 
 def _passages(docs: DataFrame, length: int) -> DataFrame:
-    """The bytes of each of the ``runs`` of ``docs``, null where the batch had the same ones before."""
+    """The bytes of the runs (``starts``, ``counts``, ``anchors``) of ``docs``, null where a task had the same ones just before."""
 
     def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            seen, rows = set(), []
-            for row, doc, text, runs in zip(frame["row"], frame["doc"], frame["text"], frame["runs"]):
-                data = utf8(text).tobytes()
-                for run in runs:
-                    start, count, anchor = run["start"], run["count"], run["anchor"]
-                    passage = data[start : start + count + length - 1]
-                    digest = xxhash.xxh64_intdigest(passage) - (1 << 63)
-                    rows.append((row, doc, start, count, anchor, digest, None if digest in seen else passage))
-                    seen.add(digest)
-                if len(rows) > ROWS_AT_ONCE:
-                    yield pd.DataFrame(rows, columns=PASSAGE_COLUMNS)
-                    seen, rows = set(), []
-            yield pd.DataFrame(rows, columns=PASSAGE_COLUMNS)
+        for frame in _in_parts(frames):
+            held = frame["starts"].map(len).to_numpy()
+            same = {column: np.repeat(frame[column].to_numpy(), held) for column in ("row", "doc")}
+            start, count, anchor = (np.concatenate(frame[column].to_numpy()) for column in ("starts", "counts", "anchors"))
+            passages = []
+            for data, starts, counts in zip(frame["text"], frame["starts"], frame["counts"]):
+                text = data.tobytes()
+                passages += [text[a:b] for a, b in zip(starts.tolist(), (starts + counts + length - 1).tolist())]
+            digests = np.array([xxhash.xxh64_intdigest(p) for p in passages], dtype=np.uint64).view(np.int64)
+            _, first = np.unique(digests, return_index=True)
+            once = np.full(len(passages), None)
+            once[first] = [passages[i] for i in first]
+            yield pd.DataFrame({**same, "start": start, "count": count, "anchor": anchor, "digest": digests, "passage": once})
 
     return docs.mapInPandas(batches, "row long, doc long, start int, count int, anchor long, digest long, passage binary")
 
@@ -151,22 +153,23 @@ def _holders(passages: DataFrame, length: int, crowd: int, rows_per_task: int) -
     return alone.unionByName(sorted_ones).unionByName(grouped)
 
 
-def cut(text: str | None, runs: list | None, length: int) -> tuple[bytes, list[tuple[int, int]]]:
-    """What is left of a text's bytes without its repeated windows, and the spans (start, end) that they covered."""
+def cut(text: str | None, starts: np.ndarray | None, windows: np.ndarray | None, length: int) -> tuple[bytes, list[dict[str, int]]]:
+    """What is left of a text's bytes without its repeated windows, and the spans that they covered.
+
+    The bits of ``windows`` mark those that begin at each of ``starts`` and the places after it.
+    """
     data = utf8(text)
-    if runs is None or not len(runs):
+    if starts is None:
         return data.tobytes(), []
-    starts = np.array([run["start"] for run in runs], dtype=np.int64)
-    windows = np.array([run["windows"] for run in runs], dtype=np.int64)
     edges = np.zeros(len(data) + 1, dtype=np.int64)
-    for begin in range(0, len(runs), ROWS_AT_ONCE >> 4):
-        part = slice(begin, begin + (ROWS_AT_ONCE >> 4))
+    for begin in range(0, len(starts), RUNS_AT_ONCE):
+        part = slice(begin, begin + RUNS_AT_ONCE)
         run, at = np.nonzero(windows[part, None] >> np.arange(63) & 1)
         np.add.at(edges, starts[part][run] + at, 1)
         np.add.at(edges, starts[part][run] + at + length, -1)
     covered = np.cumsum(edges) > 0
-    borders = np.flatnonzero(np.diff(covered, prepend=False))
-    return data[~covered[:-1]].tobytes(), list(zip(borders[::2].tolist(), borders[1::2].tolist()))
+    borders = np.flatnonzero(np.diff(covered, prepend=False)).tolist()
+    return data[~covered[:-1]].tobytes(), [{"start": a, "end": b} for a, b in zip(borders[::2], borders[1::2])]
 
 
 def cut_repeats(
@@ -192,21 +195,24 @@ def cut_repeats(
     doc = F.coalesce(F.col(id_col).cast("long"), F.lit(LAST_ID)).alias("doc")
     texts = number_as_written(docs.select(F.col(id_col).alias("id"), doc, F.col(text_col).alias("text")), "row")
     with scratch(spark, "repeats") as keep:
-        anchors = keep(_anchors(texts.select("row", "doc", "text"), length), "anchors")
-        shared = keep(anchors.groupBy("anchor").agg(F.min("doc").alias("lo"), F.max("doc").alias("hi")).where("lo < hi").select("anchor"), "shared")
-        run = F.struct("start", "count", "anchor")
-        runs = keep(anchors.join(shared, "anchor", "left_semi").groupBy("row").agg(F.collect_list(run).alias("runs")), "runs")
-        found = keep(_passages(texts.join(runs, "row").select("row", "doc", "text", "runs"), length), "found")
-        merged = found.groupBy("anchor", "digest").agg(F.min("doc").alias("first"), F.max("passage").alias("passage"), F.max("count").alias("count"))
-        holders = keep(_holders(keep(merged, "passages"), length, crowd, rows_per_task), "holders")
+        with scratch(spark, "runs") as keep_runs:
+            with scratch(spark, "anchors") as keep_anchors:
+                anchors = keep_anchors(_anchors(texts.select("row", "doc", "text"), length), "anchors")
+                among = anchors.groupBy("anchor").agg(F.min("doc").alias("lo"), F.max("doc").alias("hi")).where("lo < hi")
+                shared = keep_anchors(among.select("anchor"), "shared")
+                found = anchors.join(shared, "anchor", "left_semi").groupBy("row").agg(F.collect_list(F.struct("start", "count", "anchor")).alias("runs"))
+                runs = keep_runs(found.select("row", *[F.col(f"runs.{c}").alias(f"{c}s") for c in ("start", "count", "anchor")]), "runs")
+            found = keep(_passages(texts.join(runs, "row").select("row", "doc", "text", "starts", "counts", "anchors"), length), "found")
+        with scratch(spark, "passages") as keep_passages:
+            merged = found.groupBy("anchor", "digest").agg(F.min("doc").alias("first"), F.max("passage").alias("passage"), F.max("count").alias("count"))
+            holders = keep(_holders(keep_passages(merged, "passages"), length, crowd, rows_per_task), "holders")
         repeated = found.drop("count", "passage").join(holders, ["anchor", "digest"]).where(F.col("first") < F.col("doc"))
-        gone = stored(repeated.groupBy("row").agg(F.collect_list(F.struct("start", "windows")).alias("gone")), "repeated-windows")
+        gone = repeated.groupBy("row").agg(F.collect_list(F.struct("start", "windows")).alias("gone"))
+        gone = stored(gone.select("row", F.col("gone.start").alias("starts"), F.col("gone.windows").alias("windows")), "repeated-windows")
 
     @F.pandas_udf("kept binary, repeats array<struct<start:int,end:int>>")
-    def left(frames: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        for series, windows in frames:
-            kept = [cut(text, runs, length) for text, runs in zip(series, windows)]
-            spans = [[{"start": a, "end": b} for a, b in found] for _, found in kept]
-            yield pd.DataFrame({"kept": [k for k, _ in kept], "repeats": spans})
+    def left(frames: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
+        for columns in frames:
+            yield pd.DataFrame([cut(*row, length) for row in zip(*columns)], columns=["kept", "repeats"])
 
-    return texts.join(gone, "row", "left").select(F.col("id").alias(id_col), left("text", "gone").alias("cut")).select(id_col, "cut.*")
+    return texts.join(gone, "row", "left").select(F.col("id").alias(id_col), left("text", "starts", "windows").alias("cut")).select(id_col, "cut.*")
