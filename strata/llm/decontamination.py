@@ -9,11 +9,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.words import MIX, word_hashes
+from strata.llm.sharding import numbered
+from strata.llm.words import BASE, MIX, word_hashes
 from strata.session import stored
 
 FILTER_BITS = 24
 MATCH, MISMATCH, GAP = 1.0, -1.0, -1.0
+NOTHING = np.zeros(0, dtype=np.int64)
 
 
 def gram_hashes(words: np.ndarray, size: int) -> np.ndarray:
@@ -26,16 +28,30 @@ def gram_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return grams
 
 
+def seed_pairs(grams: np.ndarray, size: int) -> np.ndarray:
+    """A hash for each two runs of ``size`` words with at most one edited word between them; zero ``grams`` don't count.
+
+    A word replaced, removed or inserted there leaves both runs as they are, so the hash doesn't tell their distance.
+    """
+    pairs = []
+    for distance in range(size, size + 3):
+        first, second = grams[:-distance], grams[distance:]
+        both = (first != 0) & (second != 0)
+        pairs.append((first[both] ^ (second[both] * BASE)) * MIX)
+    return np.unique(np.concatenate(pairs))
+
+
 def item_grams(items: DataFrame, size: int) -> DataFrame:
-    """Every run of ``size`` words of the test items, as (``item``, ``gram``, ``place``)."""
+    """The runs of ``size`` words of the test items, as (``item``, ``gram``, ``paired``), and the ``seed_pairs`` of them."""
 
     def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for item, text in zip(frame["item"], frame["words"]):
-                grams = gram_hashes(word_hashes(text), size).view(np.int64)
-                yield pd.DataFrame({"item": item, "gram": grams, "place": np.arange(len(grams))})
+                grams = gram_hashes(word_hashes(text), size)
+                for hashes, paired in ((np.unique(grams), False), (seed_pairs(grams, size), True)):
+                    yield pd.DataFrame({"item": item, "gram": hashes.view(np.int64), "paired": paired})
 
-    return items.mapInPandas(batches, "item long, gram long, place int")
+    return items.mapInPandas(batches, "item long, gram long, paired boolean")
 
 
 def _bit_table(grams: DataFrame) -> np.ndarray:
@@ -50,21 +66,34 @@ def _bit_table(grams: DataFrame) -> np.ndarray:
 
 
 def shared_grams(docs: DataFrame, grams: DataFrame, size: int) -> DataFrame:
-    """``docs`` (``doc``, ``words``) that may share a run of words with the items, with those runs as ``grams``."""
-    table = _bit_table(grams)
+    """The runs of words that each text may share with an item, and the ``seed_pairs`` of these, as ``doc``, ``grams`` and ``pairs``."""
+    table = _bit_table(grams.where("not paired"))
 
     def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            found = []
+            found, pairs = [], []
             for text in frame["words"]:
                 hashes = gram_hashes(word_hashes(text), size)
                 prefix = hashes >> np.uint64(64 - FILTER_BITS)
                 hit = (table[prefix >> np.uint64(6)] >> (prefix & np.uint64(63))) & np.uint64(1)
                 found.append(np.unique(hashes[hit == 1]).view(np.int64))
+                pairs.append(seed_pairs(hashes * hit, size).view(np.int64) if len(found[-1]) > 1 else NOTHING)
             held = [len(f) > 0 for f in found]
-            yield frame.assign(grams=found)[held]
+            yield frame[["doc"]].assign(grams=found, pairs=pairs)[held]
 
-    return docs.mapInPandas(batches, "doc long, words string, grams array<long>")
+    return docs.mapInPandas(batches, "doc long, grams array<long>, pairs array<long>")
+
+
+def seeded_pairs(shared: DataFrame, grams: DataFrame, common: float) -> DataFrame:
+    """Documents and items (``doc``, ``item``) that share a rare run of words, or two runs close together.
+
+    A run is common if it is in more than ``common`` documents.
+    """
+    runs = shared.select("doc", F.explode("grams").alias("gram")).join(grams.where("not paired").select("gram", "item"), "gram")
+    held = shared.select(F.explode("grams").alias("gram")).groupBy("gram").count()
+    rare = stored(held.join(grams.where("not paired").select("gram").distinct(), "gram", "left_semi").where(F.col("count") <= common), "rare-grams")
+    close = shared.select("doc", F.explode("pairs").alias("gram")).join(grams.where("paired").select("gram", "item"), "gram")
+    return runs.join(rare, "gram", "left_semi").unionByName(close).select("doc", "item").distinct()
 
 
 def local_alignment(document: np.ndarray, item: np.ndarray) -> float:
@@ -110,23 +139,24 @@ def find_leaks(
 ) -> DataFrame:
     """Documents that hold a test item, as (``id_col``, ``item_col``, ``score``).
 
-    Every run of ``gram_words`` words that both hold joins a document to an item.  Then a local
+    Runs of ``gram_words`` words that both hold join a document to an item: a rare run by itself, and
+    a run that is in more than one of a thousand documents (plus ten) only together with
+    another one, with at most one edited word between them.  Then a local
     alignment of the two must reach ``min_score`` of a full copy's score, which edits, insertions and
     gaps lower.  With a quarter of an item's words replaced, removed or inserted, the score is about
-    0.5 and some run of three words is intact wherever the edits are, so one shared run has to do.
+    0.5 and some run of three words is intact wherever the edits are.
     Case and punctuation don't count.  Items and documents with fewer words than a run match
     nothing, nor do null texts.  Repeated rows count once, and either table may be empty.
 
-    Documents are read once: a bit table of fixed size tells which may share a run with an item,
-    and only those are stored with their text for the joins.
+    A bit table of fixed size tells which runs a document may share with an item.  Texts are only
+    read again for the pairs found.
     """
     tests = stored(items.select(F.col(item_col).cast("long").alias("item"), F.col(item_text_col).alias("words")).dropna().distinct(), "items")
     grams = stored(item_grams(tests, gram_words), "item-grams")
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("words")).dropna()
     shared = stored(shared_grams(texts, grams, gram_words), "shared-grams")
-    seeds = grams.select("item", "gram").distinct()
-    pairs = shared.select("doc", F.explode("grams").alias("gram")).join(seeds, "gram").select("doc", "item").distinct()
-    both = stored(pairs, "pairs").join(shared.select("doc", "words"), "doc").join(tests.withColumnRenamed("words", "item_words"), "item")
+    pairs = stored(seeded_pairs(shared, grams, common=10 + docs.count() / 1000), "pairs")
+    both = texts.join(pairs, "doc").join(tests.withColumnRenamed("words", "item_words"), "item")
 
     def align(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -141,6 +171,7 @@ def find_leaks(
 
 def drop_leaks(docs: DataFrame, items: DataFrame, **settings) -> DataFrame:
     """``docs`` without the documents that ``find_leaks`` reports, each row judged by itself; rows without a text stay."""
-    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    leaks = stored(find_leaks(numbered, items, **{**settings, "id_col": "_row"}).select("_row").distinct(), "leaks")
-    return numbered.join(leaks, "_row", "left_anti").drop("_row")
+    rows = numbered(docs)
+    texts = rows.select("number", F.col(f"document.{settings.get('text_col', 'text')}").alias("text"))
+    leaks = find_leaks(texts, items, **{**settings, "id_col": "number", "text_col": "text"})
+    return rows.join(stored(leaks.select("number").distinct(), "leaks"), "number", "left_anti").select("document.*")

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from strata.session import stored
 
+STRETCHES = 4096
+LUCK_BITS = 32
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -57,6 +60,22 @@ def _time_of(share: Column, schedule: Schedule) -> Column:
     return time
 
 
+def _last_luck(sized: DataFrame, stretches: DataFrame) -> DataFrame:
+    """Per source, the luck below which a document is used once more than above it, as ``source_no`` and ``cut``.
+
+    ``stretches`` has what each stretch of a source's queue holds, where it starts and ``rest``, the part of the
+    target beyond full passes.  Only the stretch in which the rest ends is looked at row by row.
+    """
+    ends = stretches.where((F.col("start") <= F.col("rest")) & (F.col("rest") < F.col("start") + F.col("held")))
+    inside = sized.join(F.broadcast(ends.select("source_no", "stretch", "start", "rest")), ["source_no", "stretch"])
+    lucks = inside.groupBy("source_no", "luck", "start", "rest").agg(F.sum("size").alias("size"))
+    until = F.col("start") + F.sum("size").over(Window.partitionBy("source_no").orderBy("luck"))
+    edges = lucks.select("source_no", "rest", (F.col("luck") + 1).alias("cut"), until.alias("until"))
+    before = ends.select("source_no", "rest", F.shiftleft(F.col("stretch").cast("long"), LUCK_BITS - 12).alias("cut"), F.col("start").alias("until"))
+    nearest = F.min(F.struct(F.abs(F.col("until") - F.col("rest")).alias("miss"), "cut"))
+    return edges.unionByName(before).groupBy("source_no").agg(nearest.alias("nearest")).select("source_no", "nearest.cut")
+
+
 def mix_sources(
     docs: DataFrame,
     size: Column,
@@ -65,65 +84,55 @@ def mix_sources(
     id_col: str = "doc_id",
     source_col: str = "source",
 ) -> DataFrame:
-    """How often and when each document is trained on.
+    """``docs`` with how often and when each document is trained on, as the struct ``mix``.
 
     Sources in code-point order, null last, take ``schedules`` in turn.  A source's weight is
     the integral of its schedule; targets share the size of all documents by weight, but a
-    source gives at most ``max_passes`` times its own size.  Returns the id, ``size``,
-    ``source``, ``source_size``, ``target`` and ``positions``: one training time from 0 to 1
-    for each time the document is used, none if it is left out.
-
-    Each source's documents queue in a fixed random order, pass after pass, until their sizes
-    meet the target.  The last one overshoots it, so one use of the document whose size comes
-    nearest to the excess is given back.  A document's place in the queue is the demand met so
-    far, and inverting the schedule's integral gives the time.  A source is summed in about as
-    many buckets as each bucket has rows, so none passes through one task whole.  Repeated rows
-    queue one by one; documents without words take nothing; an empty table gives no rows.  One
-    row per source reaches the driver, as the recipe has one.
+    source gives at most ``max_passes`` times its own size.  ``mix`` has the document's ``size``,
+    ``source_size``, ``target`` and ``positions``: one training time from 0 to 1 for each time the
+    document is used, none if it is left out.
+
+    Each source's documents queue in a fixed random order, by a hash of their id, pass after pass, until
+    their sizes meet the target as nearly as whole documents can.  A document's place in the queue is
+    the demand met so far, and inverting the schedule's integral gives the time.  The queue's ``STRETCHES``
+    are summed exactly, and places within one are spread evenly.
+
+    A column named mix is replaced.  Rows that share an id stand in one place and are used alike.  Documents without words take
+    nothing; an empty table gives no rows.  The documents themselves don't move: they meet a table of
+    the queues' stretches, as many per source at any size.
     """
-    sized = stored(
-        docs.select(
-            F.col(id_col).alias("id"),
-            F.col(source_col).alias("source"),
-            size.cast("long").alias("size"),
-            F.xxhash64(F.col(id_col), F.lit(7)).alias("luck"),
-        ),
-        "sizes",
-    )
-    found = sized.groupBy("source").agg(F.count(F.lit(1)).alias("rows"), F.sum("size").alias("size")).collect()
+    luck = F.shiftrightunsigned(F.xxhash64(F.col(id_col), F.lit(7)), 64 - LUCK_BITS)
+    stretch = F.shiftright(luck, LUCK_BITS - 12).cast("int")
+    sized = stored(docs.select(F.col(source_col).alias("source"), size.cast("long").alias("size"), luck.alias("luck"), stretch.alias("stretch")), "sizes")
+    held = stored(sized.groupBy("source", "stretch").agg(F.sum("size").alias("held")), "stretches")
+    found = held.groupBy("source").agg(F.sum("held").alias("size")).collect()
     found.sort(key=lambda r: (r["source"] is None, (r["source"] or "").encode("utf-8", "surrogatepass")))
     plans = [schedules[i % len(schedules)] for i in range(len(found))]
     targets = fill_targets([r["size"] for r in found], [p.demand()[-1] for p in plans], max_passes)
     recipe = docs.sparkSession.createDataFrame(
-        [(i, r["source"], r["size"], max(1, round(r["rows"] ** 0.5)), t, i % len(schedules)) for i, (r, t) in enumerate(zip(found, targets))],
-        "source_no int, name string, source_size long, buckets int, target double, schedule int",
+        [(i, r["source"], r["size"], t, int(t // r["size"]) if r["size"] else 0, i % len(schedules)) for i, (r, t) in enumerate(zip(found, targets))],
+        "source_no int, name string, source_size long, target double, passes int, schedule int",
     )
-    known = sized.join(F.broadcast(recipe), sized["source"].eqNullSafe(recipe["name"])).drop("name")
-    queued = known.withColumn("bucket", F.pmod("luck", F.col("buckets")))
-    key = ["source_no", "bucket"]
-    buckets = queued.groupBy(*key).agg(F.sum("size").alias("held"))
-    before = F.sum("held").over(Window.partitionBy("source_no").orderBy("bucket")) - F.col("held")
-    starts = stored(buckets.select(*key, before.alias("start")), "queue")
-    order = Window.partitionBy(*key).orderBy("luck", "id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    placed = queued.withColumn("until", F.sum("size").over(order)).join(starts, key)
-    first = F.col("start") + F.col("until") - F.col("size")
-    passes = F.transform(F.sequence(F.lit(0), F.lit(max_passes - 1)), lambda k: first + k * F.col("source_size"))
-    wanted = F.filter(passes, lambda at: (F.col("size") > 0) & (at < F.col("target")))
-    chosen = stored(placed.withColumn("used", wanted).drop("start", "until", "buckets", "bucket"), "chosen")
-    excess = chosen.groupBy("source_no").agg((F.sum(F.col("size") * F.size("used")) - F.max("target")).alias("excess"))
-    chosen = chosen.join(F.broadcast(stored(excess, "excess")), "source_no")
-    miss = F.abs(F.col("size") - F.col("excess"))
-    nearest = (
-        chosen.where((F.size("used") > 0) & (miss < F.col("excess")))
-        .groupBy("source_no")
-        .agg(F.min(F.struct(miss.alias("miss"), "luck", "id")).alias("spare"))
+    by_source = lambda table: table.join(F.broadcast(recipe), F.col("source").eqNullSafe(F.col("name"))).drop("name")
+    start = F.sum("held").over(Window.partitionBy("source_no").orderBy("stretch")) - F.col("held")
+    queue = stored(by_source(held).withColumns({"start": start, "rest": F.col("target") - F.col("passes") * F.col("source_size")}), "queue")
+    cuts = stored(_last_luck(by_source(sized), queue), "cuts")
+    known = stored(queue.join(cuts, "source_no", "left").withColumn("cut", F.coalesce("cut", F.lit(0).cast("long"))), "queues")
+
+    rows = docs.drop("mix")
+    of_queue = F.col(source_col).eqNullSafe(F.col("mix.source")) & (stretch == F.col("mix.stretch"))
+    placed = rows.join(F.broadcast(known.select(F.struct("*").alias("mix"))), of_queue)
+    inside = luck.bitwiseAND((1 << LUCK_BITS - 12) - 1) / (1 << LUCK_BITS - 12)
+    first = F.col("mix.start") + F.col("mix.held") * inside
+    uses = F.when(size > 0, F.col("mix.passes") + (luck < F.col("mix.cut")).cast("int")).otherwise(0)
+    shares = F.transform(
+        F.filter(F.sequence(F.lit(0), F.lit(max_passes)), lambda k: k < uses),
+        lambda k: F.least((first + k * F.col("mix.source_size")) / F.col("mix.target"), F.lit(1.0)),
     )
-    chosen = chosen.join(F.broadcast(stored(nearest, "spare")), "source_no", "left")
-    spare = F.coalesce(F.col("spare.id") == F.col("id"), F.lit(False)).cast("int")
-    used = F.slice("used", F.lit(1), F.size("used") - spare)
 
     def times_by(schedule: Schedule) -> Column:
-        return F.transform(used, lambda at: _time_of(at / F.col("target"), schedule))
+        return F.transform(shares, lambda share: _time_of(share, schedule))
 
-    times = F.coalesce(*[F.when(F.col("schedule") == i, times_by(s)) for i, s in enumerate(schedules)])
-    return chosen.select(F.col("id").alias(id_col), "size", "source", "source_size", "target", times.alias("positions"))
+    times = F.coalesce(*[F.when(F.col("mix.schedule") == i, times_by(s)) for i, s in enumerate(schedules)])
+    mix = F.struct(size.cast("long").alias("size"), F.col("mix.source_size").alias("source_size"), F.col("mix.target").alias("target"), times.alias("positions"))
+    return placed.withColumn("mix", mix)

@@ -69,10 +69,9 @@ def shard_documents(spark: SparkSession, root: str) -> DataFrame:
 def mix_documents(spark: SparkSession, root: str) -> DataFrame:
     """The words that a training mix takes from every document, in training order."""
     mixed = mix_sources(read_table(spark, root, "documents"), word_count(F.col("text")), CURRICULUM, max_passes=3)
-    taken = F.col("size") * F.size("positions")
-    return mixed.select(
-        "doc_id", "size", "source_size", "target", taken.alias("taken"), F.get("positions", F.lit(0)).alias("first_position")
-    ).orderBy("first_position", "doc_id")
+    taken = F.col("mix.size") * F.size("mix.positions")
+    first = F.get("mix.positions", F.lit(0)).alias("first_position")
+    return mixed.select("doc_id", "mix.size", "mix.source_size", "mix.target", taken.alias("taken"), first).orderBy("first_position", "doc_id")
 
 
 def find_secrets(spark: SparkSession, root: str) -> DataFrame:

@@ -82,6 +82,11 @@ def number_as_written(rows: DataFrame, name: str) -> DataFrame:
     return placed.join(F.broadcast(starts), "_file").withColumn(name, F.col("_start") + F.col("_row")).drop("_file", "_row", "_start")
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` as the struct ``document``, whatever their columns are called, each with a ``number`` of its own."""
+    return number_as_written(docs.select(F.struct("*").alias("document")), "number")
+
+
 def shard_by_bytes(
     rows: DataFrame,
     shards: int,

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
+from strata.llm.sharding import numbered
 from strata.llm.words import lower_words
 from strata.session import stored
 
@@ -107,9 +108,15 @@ def drop_near_duplicates(
 
     All columns are kept.  Each row counts by itself, so null and repeated ids do no harm; a row
     without an id stays only if its group has no other.
+
+    Texts are read where they lie: rows are known by their number, and only the numbers of those
+    to drop, which are few, meet the documents again.
     """
-    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    groups = simhash_groups(numbered, "_row", text_col, shingle_words, max_bits)
-    first = F.min(F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), "_row"))
-    firsts = numbered.select("_row", id_col).join(groups, "_row").groupBy("component_id").agg(first.alias("first"))
-    return numbered.join(stored(firsts.select("first._row"), "firsts"), "_row", "left_semi").drop("_row")
+    rows = numbered(docs)
+    keys = rows.select("number", F.col(f"document.{id_col}").alias("id"), F.col(f"document.{text_col}").alias("text"))
+    groups = simhash_groups(keys, "number", "text", shingle_words, max_bits)
+    placed = stored(keys.select("number", "id").join(groups.select("number", "component_id"), "number"), "placed")
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "number")).alias("first")
+    firsts = placed.groupBy("component_id").agg(first, F.count(F.lit(1)).alias("rows")).where("rows > 1")
+    copies = placed.join(firsts, "component_id").where(F.col("number") != F.col("first.number")).select("number")
+    return rows.join(stored(copies, "copies"), "number", "left_anti").select("document.*")

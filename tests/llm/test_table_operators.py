@@ -25,7 +25,8 @@ def test_mix_meets_targets_and_orders_by_schedule(spark):
     rows = [(i, "ab"[i % 2] if i % 10 else None, i % 7, "x", 1.0) for i in range(2000)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, size int, name string, target double")
     plans = [Schedule(((0, 2), (1, 0))), Schedule(((0, 0), (1, 2)))]
-    mixed = mix_sources(docs, F.col("size"), plans).toPandas()
+    mix = lambda rows: mix_sources(rows, F.col("size"), plans).select("doc_id", "source", "mix.*").toPandas()
+    mixed = mix(docs)
     assert len(mixed) == 2000
     mixed["taken"] = mixed["size"] * mixed["positions"].map(len)
     sums = mixed.groupby("source", dropna=False).agg({"taken": "sum", "target": "first"})
@@ -33,11 +34,23 @@ def test_mix_meets_targets_and_orders_by_schedule(spark):
     assert mixed["positions"].map(len).max() <= 3
     times = {s: np.mean(np.concatenate(list(g))) for s, g in mixed[mixed["source"].notna()].groupby("source")["positions"]}
     assert times["a"] == pytest.approx(1 / 3, abs=0.05) and times["b"] == pytest.approx(2 / 3, abs=0.05)
-    again = mix_sources(docs.repartition(7), F.col("size"), plans).toPandas()
+    again = mix(docs.repartition(7))
     assert again.sort_values("doc_id")["positions"].map(tuple).tolist() == mixed.sort_values("doc_id")["positions"].map(tuple).tolist()
     assert mix_sources(docs.limit(0), F.col("size"), FLAT).count() == 0
 
 
+def test_mix_takes_each_source_up_to_half_a_document_from_its_target(spark):
+    rng = np.random.default_rng(4)
+    rows = [(i, "abc"[int(s)], int(n)) for i, (s, n) in enumerate(zip(rng.choice(3, 5000, p=[0.8, 0.15, 0.05]), rng.integers(0, 50, 5000)))]
+    docs = spark.createDataFrame(rows + [(None, "a", 9), (3, "b", 9)], "doc_id long, source string, size int")
+    mixed = mix_sources(docs, F.col("size"), FLAT).select("*", "mix.positions", "mix.target").toPandas()
+    taken = (mixed["size"] * mixed["positions"].map(len)).groupby(mixed["source"]).sum()
+    wanted = fill_targets([sum(n for _, s, n in rows if s == x) + 9 * (x != "c") for x in "abc"], [5, 2, 5], 3)
+    assert (abs(taken - wanted) <= 25).all()
+    uses = mixed.groupby("source")["positions"].agg(lambda p: p.map(len).max() - p[mixed["size"] > 0].map(len).min())
+    assert uses.max() <= 1
+
+
 def test_shards_are_even_and_gapless_with_a_large_group(spark):
     rows = [(i, None if i % 9 == 0 else "copy" if i % 3 == 0 else f"text {i}", 10 + i % 5, "s") for i in range(4000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, size int, start string")
