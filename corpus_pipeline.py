@@ -34,16 +34,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def mix_in_training_order(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Repeat and leave out documents to meet the sources' weights, sorted by training position.
-
-    A document is known by its id and text, so that a null or repeated id loses none and adds none.
-    """
-    keyed = docs.withColumn("_document", F.xxhash64("doc_id", "text"))
-    mixed = stored(mix_sources(keyed, word_count(F.col("text")), CURRICULUM, max_passes=3, id_col="_document"), "mix")
-    if not mixed.groupBy("_document").count().where("count > 1").isEmpty():
-        keyed = keyed.dropDuplicates(["_document"])  # each use joins one row, not all of its repeats
-    uses = mixed.select("_document", F.explode("positions").alias("position"))
-    return keyed.join(uses, "_document").orderBy("position").select(docs.columns)
+    """Repeat and leave out documents to meet the sources' weights, sorted by training position."""
+    rows = docs.select(F.struct("*").alias("document"))
+    size = word_count(F.col("document.text"))
+    mixed = mix_sources(rows, size, CURRICULUM, max_passes=3, id_col="document.doc_id", source_col="document.source")
+    uses = mixed.select("document", F.explode("mix.positions").alias("position"))
+    return uses.orderBy("position").select("document.*")
 
 
 def shard_for_training(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
