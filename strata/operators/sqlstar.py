@@ -1,10 +1,9 @@
 """Read-only parameterised SQL over a set of named tables (the star).
 
-Before anything runs, the parsed query is checked: it may read only the named
-tables and its own common table expressions, and may not call JVM methods.  It is
-then analysed as a subquery, which rejects commands and multiple statements.  The
-row cap is a ``LIMIT`` inside the plan, so only the capped rows are ever computed
-and fetched.
+A query is checked twice before it runs.  As parsed, it may call only functions that work on
+their arguments alone.  As analysed by Spark, it may read only the named tables, its own
+WITH tables and lists of values, however it came to name them.  The row cap is a ``LIMIT`` inside
+the plan, so only the capped rows are ever computed and fetched.
 """
 
 from __future__ import annotations
@@ -12,13 +11,14 @@ from __future__ import annotations
 import json
 import re
 from collections import Counter
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from strata.operators import sqlplan
 from strata.session import work_dir
 
 # Named parameter markers as written by Python database drivers: %(name)s
@@ -37,37 +37,16 @@ def register_tables(tables: Mapping[str, DataFrame]) -> None:
         df.createOrReplaceTempView(name)
 
 
-#: Functions that run any JVM method.
-JVM_CALLS = {"reflect", "java_method", "try_reflect"}
-#: Expressions that hold a query of their own.
-SUBQUERIES = {"ScalarSubquery", "Exists", "ListQuery", "LateralSubquery", "FunctionTableSubqueryArgumentExpression"}
 QUERIES_AT_ONCE = 100
 
 
-def _items(seq) -> Iterator:
-    return (seq.apply(i) for i in range(seq.size()))
-
-
-def _check(node, allowed: Collection[str]) -> None:
-    """Raise if a parsed plan or expression reads another table than ``allowed`` or calls a JVM method."""
-    kind = node.getClass().getSimpleName()
-    if kind == "UnresolvedRelation":
-        name = node.multipartIdentifier().mkString(".")
-        if name.lower() not in allowed:
-            raise PermissionError(f"the query reads {name}, which is not one of its tables")
-    if kind == "UnresolvedFunction" and node.nameParts().mkString(".").lower().rsplit(".", 1)[-1] in JVM_CALLS:
-        raise PermissionError("the query calls a JVM method")
-    if kind == "UnresolvedWith":
-        for named in _items(node.cteRelations()):
-            _check(named._2(), allowed)
-            allowed = {*allowed, named._1().lower()}
-    for child in _items(node.children()):
-        _check(child, allowed)
-    if "plans.logical" in node.getClass().getName():
-        for expression in _items(node.expressions()):
-            _check(expression, allowed)
-    if kind in SUBQUERIES:
-        _check(node.plan(), allowed)
+def without_schema(sql: str, schema: str, tables: Collection[str]) -> str:
+    """``sql`` with ``schema.table`` written as ``table``; text in literals and comments stays."""
+    one_of = "|".join(map(re.escape, tables))
+    name = lambda inner: rf'(?:"(?:{inner})"|`(?:{inner})`|\b(?:{inner})\b)'
+    skipped = r"'(?:[^']|'')*'|--[^\n]*|/\*[\s\S]*?\*/"
+    pattern = rf"(?i)({skipped})|{name(re.escape(schema))}\s*\.\s*(?={name(one_of)})"
+    return re.sub(pattern, lambda m: m[1] or "", sql)
 
 
 def read_only_query(
@@ -81,19 +60,27 @@ def read_only_query(
     """Analyse ``sql`` as a subquery with named ``params`` and cap it at ``max_rows``.
 
     The query may read only ``tables``, also written with the name of their ``schema``.
-    Raises when it reads anything else, calls a JVM method, is not a single query or
-    does not resolve.
+    Double quotes stand around names, single ones around text.  Raises when it reads anything
+    else, calls a function that may reach outside its arguments, computes a name, is not a single
+    query or does not resolve.
     """
     text = spark_markers(sql)
     if schema:
-        text = re.sub(rf"(?i)\b{re.escape(schema)}\.(?=({'|'.join(map(re.escape, tables))})\b)", "", text)
+        text = without_schema(text, schema, tables)
     used = set(_SPARK_MARKER.findall(text))
     args = {k: v for k, v in (params or {}).items() if k in used}
-    _check(spark._jsparkSession.sessionState().sqlParser().parsePlan(text), {t.lower() for t in tables})
+    parsed = sqlplan.parse(spark, text)
+    allowed = {t.lower() for t in tables}
+    if outside := sqlplan.source_tables(spark, parsed) - allowed:
+        raise PermissionError(f"the query reads {', '.join(sorted(outside))}, not one of its tables")
+    sqlplan.check_functions(spark, parsed)
     wrapped = f"SELECT * FROM (\n{text}\n) AS q"
     if max_rows is not None:
         wrapped += f" LIMIT {int(max_rows)}"
-    return spark.sql(wrapped, args=args) if args else spark.sql(wrapped)
+    with sqlplan.standard_quotes(spark):
+        result = spark.sql(wrapped, args=args) if args else spark.sql(wrapped)
+    sqlplan.check_sources(sqlplan.analysed(result), allowed)
+    return result
 
 
 def distinct_names(columns: list[str]) -> list[str]:
@@ -149,7 +136,40 @@ def run_queries(
     path = f"{work_dir(spark, 'query-results')}/rows"
     distinct = queries.select("sql", "params").distinct().toLocalIterator()
     spark.createDataFrame([], RESULT).write.parquet(path)
-    with ThreadPoolExecutor(max_workers=max(1, concurrent)) as pool:
+    with sqlplan.standard_quotes(spark), ThreadPoolExecutor(max_workers=max(1, concurrent)) as pool:
         while some := list(islice(distinct, QUERIES_AT_ONCE)):
             spark.createDataFrame(list(pool.map(run, some)), RESULT).write.mode("append").parquet(path)
     return spark.read.schema(RESULT).parquet(path)
+
+
+SOURCES = T.StructType(
+    [
+        T.StructField("sql", T.StringType()),
+        T.StructField("tables", T.ArrayType(T.StringType())),
+        T.StructField("within", T.BooleanType()),
+    ]
+)
+
+
+def list_sources(spark: SparkSession, queries: DataFrame, tables: Collection[str], schema: str) -> DataFrame:
+    """The tables that each distinct ``sql`` of ``queries`` reads, and whether all are among ``tables``: ``(sql, tables, within)``.
+
+    Names are in lower case and code-point order, with a schema if the text has one; ``tables`` may
+    be written with or without ``schema``.  Table functions count by their name.  Text that isn't a
+    query has null tables and isn't within.  Spark parses the texts on the driver, a hundred at a time.
+    """
+    known = {name for t in tables for name in (t.lower(), f"{schema}.{t}".lower())}
+
+    def sources(sql: str) -> tuple:
+        try:
+            found = sorted(sqlplan.source_tables(spark, sqlplan.parse(spark, spark_markers(sql))))
+        except ValueError:
+            return sql, None, False
+        return sql, found, known.issuperset(found)
+
+    path = f"{work_dir(spark, 'query-sources')}/rows"
+    distinct = (row["sql"] for row in queries.select("sql").where("sql is not null").distinct().toLocalIterator())
+    spark.createDataFrame([], SOURCES).write.parquet(path)
+    while some := list(islice(distinct, QUERIES_AT_ONCE)):
+        spark.createDataFrame([sources(sql) for sql in some], SOURCES).write.mode("append").parquet(path)
+    return spark.read.schema(SOURCES).parquet(path)

@@ -16,9 +16,12 @@ from strata.session import read_table, work_dir
 from strata.sources import catalog, lake
 from strata.sources import warehouse as wh
 
-TRUSTED_TRIPS = "taxi_trips"
-TRUSTED_ZONES = "taxi_zones"
+TRUSTED_TRIPS = "yellow_tripdata"
+TRUSTED_ZONES = "taxi_zone"
 FACT = "ft_corrida_taxi"
+STAR_TABLES = [FACT, *(name for name, *_ in taxi.CODED_DIMENSIONS), "dim_zona", "dim_calendario"]
+#: Schema under which queries may name the star's tables.
+STAR_SCHEMA = "refined"
 
 
 def trusted_trips_job(landed: DataFrame, out_root: str, day=None, text: bool = False) -> DataFrame:
@@ -168,7 +171,7 @@ def query_star_sql(
     """Run one read-only parameterised query over the written star, capped at ``max_rows``."""
     tables = register_star(spark, build_star(spark, root, out))
     args = params if params is not None else {"inicio": "2023-01-01", "fim": "2023-06-01"}
-    return sqlstar.read_only_query(spark, sql, args, max_rows, tables)
+    return sqlstar.read_only_query(spark, sql, args, max_rows, tables, STAR_SCHEMA)
 
 
 def run_generated_sql(spark: SparkSession, root: str, max_rows: int = 50, out: str | None = None) -> DataFrame:
@@ -181,7 +184,7 @@ def run_generated_sql(spark: SparkSession, root: str, max_rows: int = 50, out: s
     tables = register_star(spark, build_star(spark, root, out))
     screened = questions.screen_queries(read_table(spark, root, "model_replies"))
     accepted = screened.where(F.col("status") == "ok")
-    results = sqlstar.run_queries(spark, accepted, tables, max_rows)
+    results = sqlstar.run_queries(spark, accepted, tables, max_rows, schema=STAR_SCHEMA)
     joined = screened.join(results, ["sql", "params"], "left")
     return joined.select("reply_id", "request_id", "sql", "params", "status", "ok", "columns", "rows", "truncated", "error")
 
@@ -203,6 +206,9 @@ def daily_refresh_run(
     the same tables and counts.  ``warehouse`` holds ``url`` and ``properties``;
     without it the warehouse stage is skipped.  Returns ``(layer, table_name, rows)``.
     """
+    def landing_rows(counted: DataFrame, name: str) -> DataFrame:
+        return counted.select(F.lit("landing").alias("layer"), F.lit(name).alias("table_name"), F.col("rows").cast("bigint"))
+
     landing = f"{lake_root}/landing"
     landed = lake.land_monthly(spark, trip_uri_template, landing, day, text=text)
     zones_landed = lake.land_lookup(spark, zone_csv_uri, landing, day)
@@ -210,10 +216,8 @@ def daily_refresh_run(
     zones = trusted_zones_job(lake.read_history(spark, landing, "zones", fmt="csv"), lake_root)
     refined = refined_star_job(trusted, zones, lake_root)
     parts = [
-        landed.select(F.lit("landing").alias("layer"), F.col("file_name").alias("table_name"), "rows"),
-        zones_landed.agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(
-            F.lit("landing").alias("layer"), F.lit(zone_csv_uri.rstrip("/").rsplit("/", 1)[-1]).alias("table_name"), "rows"
-        ),
+        landing_rows(landed.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("rows")), TRUSTED_TRIPS),
+        landing_rows(zones_landed.agg(F.count(F.lit(1)).alias("rows")), TRUSTED_ZONES),
         lake.row_counts(spark, {n: f"{lake_root}/trusted/{n}" for n in (TRUSTED_TRIPS, TRUSTED_ZONES)}, "trusted"),
         lake.row_counts(spark, refined, "refined"),
     ]

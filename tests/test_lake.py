@@ -3,6 +3,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.errors import ParseException
 from pyspark.sql import functions as F
 
 from strata.operators import sqlstar
@@ -115,14 +116,60 @@ ESCAPES = [
     "WITH a AS (SELECT * FROM other) SELECT * FROM a",
     "WITH other AS (SELECT * FROM other) SELECT * FROM other",
     "SELECT * FROM trips JOIN (SELECT * FROM json.`/any/path`) USING (id)",
+    "SELECT IDENTIFIER('reflect')('java.lang.System', 'getProperty', 'user.dir')",
+    "SELECT IDENTIFIER(%(name)s)('java.lang.System', 'getProperty', 'user.dir') FROM trips",
+    "SELECT * FROM (SELECT id FROM trips ORDER BY IDENTIFIER('ref' || 'lect')('java.lang.System', 'lineSeparator'))",
+    "SELECT sum(id) FILTER (WHERE input_file_name() > '') FROM trips",
+    "SELECT transform(array(1), x -> try_reflect('java.lang.System', 'lineSeparator')) FROM trips",
+    "SELECT * FROM range(3)",
+    "SELECT * FROM global_temp.other",
+    "TABLE other",
 ]
+COMPUTED_SOURCES = ["SELECT * FROM IDENTIFIER('parquet.`/any/path`')", "SELECT * FROM IDENTIFIER(%(name)s)", "EXECUTE IMMEDIATE 'SELECT 1'"]
 
 
 @pytest.mark.parametrize("sql", ESCAPES)
 def test_queries_stay_within_their_tables(spark, sql):
     sqlstar.register_tables({"trips": spark.range(3), "other": spark.range(3)})
     with pytest.raises(PermissionError):
-        sqlstar.read_only_query(spark, sql, tables=["trips"])
+        sqlstar.read_only_query(spark, sql, {"name": "reflect"}, tables=["trips"])
+
+
+@pytest.mark.parametrize("sql", COMPUTED_SOURCES)
+def test_computed_sources_are_no_queries(spark, sql):
+    with pytest.raises((ValueError, ParseException)):
+        sqlstar.read_only_query(spark, sql, {"name": "other"}, tables=["trips"])
+
+
+def test_names_with_schema_and_quotes(spark):
+    sqlstar.register_tables({"trips": spark.range(3)})
+    sql = """SELECT max("id"), 'refined.trips' AS t FROM "refined"."trips" -- refined.trips
+        WHERE refined.trips.id < 2 AND id IN (SELECT id FROM Refined.TRIPS)"""
+    assert sqlstar.read_only_query(spark, sql, tables=["trips"], schema="refined").collect() == [(1, "refined.trips")]
+
+
+SOURCES = {
+    "SELECT 1": [],
+    "select * from Trips t join refined.trips u using (id)": ["refined.trips", "trips"],
+    "WITH a AS (SELECT * FROM trips), b AS (SELECT * FROM a) SELECT * FROM b, a": ["trips"],
+    "WITH trips AS (SELECT * FROM trips) SELECT * FROM trips": ["trips"],
+    "WITH RECURSIVE n AS (SELECT 1 AS i UNION ALL SELECT i + 1 FROM n WHERE i < 3) SELECT * FROM n": [],
+    "SELECT * FROM (WITH a AS (SELECT 1) SELECT * FROM a) x, a": ["a"],
+    "WITH a AS (WITH b AS (SELECT * FROM c) SELECT * FROM b) SELECT * FROM a WHERE EXISTS (SELECT 1 FROM b)": ["b", "c"],
+    "SELECT (SELECT max(x) FROM d), CASE WHEN id IN (SELECT id FROM e) THEN 1 END FROM trips": ["d", "e", "trips"],
+    "SELECT * FROM \"Other\".\"Trips\" -- FROM z\n WHERE a = 'FROM y' /* FROM w */": ["other.trips"],
+    "SELECT * FROM generate_series(1, %(k)s) g, trips": ["generate_series", "trips"],
+    "SELECT 1; SELECT * FROM other;": ["other"],
+    "SELECT a b c": None,
+    "SELECT 1; SET x = 1": None,
+    "SELECT 1; TABLE other": ["other"],
+}
+
+
+def test_sources_of_queries(spark):
+    found = sqlstar.list_sources(spark, spark.createDataFrame([(s,) for s in [*SOURCES, *SOURCES, None]], "sql string"), ["trips"], "refined")
+    rows = {r["sql"]: (r["tables"], r["within"]) for r in found.collect()}
+    assert rows == {sql: (names, names is not None and {*names} <= {"trips", "refined.trips"}) for sql, names in SOURCES.items()}
 
 
 def test_query_results_keep_repeated_columns_and_tell_of_cuts(spark):

@@ -70,7 +70,7 @@ def test_audit_passes_a_whole_lake_and_finds_planted_faults(spark, sf_small, tmp
     star["ft_corrida_taxi"] = fact.union(fact.limit(1))
     star["dim_empresa"] = vendors.union(vendors.where("cd_empresa = 1"))
     star["dim_zona"] = star["dim_zona"].where("cd_zona <> 7")
-    trips, zones = (spark.read.parquet(f"{lake}/trusted/{t}") for t in ("taxi_trips", "taxi_zones"))
+    trips, zones = (spark.read.parquet(f"{lake}/trusted/{t}") for t in ("yellow_tripdata", "taxi_zone"))
     bad = {r["check"]: r["failed"] for r in reports.audit_tables(trips, zones, star).collect()}
     assert (bad["fact_extra"], bad["fact_missing"], bad["unique_codes"], bad["vendor"]) == (1, 0, 2, 0)
     assert bad["zone_missing"] == zones.where("LocationID = 7").count() > 0
