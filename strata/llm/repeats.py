@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from math import ceil
 
 import numpy as np
@@ -78,25 +78,39 @@ def _anchors(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInPandas(batches, "row long, doc long, start int, count int, anchor long")
 
 
-def _passages(docs: DataFrame, length: int) -> DataFrame:
-    """The bytes of the runs (``starts``, ``counts``, ``anchors``) of ``docs``, null where a task had the same ones just before."""
+def _digests(docs: DataFrame, length: int) -> DataFrame:
+    """The runs (``starts``, ``counts``, ``anchors``) of ``docs``, each with a hash of the bytes under its windows."""
 
     def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in _in_parts(frames):
             held = frame["starts"].map(len).to_numpy()
             same = {column: np.repeat(frame[column].to_numpy(), held) for column in ("row", "doc")}
             start, count, anchor = (np.concatenate(frame[column].to_numpy()) for column in ("starts", "counts", "anchors"))
-            passages = []
-            for data, starts, counts in zip(frame["text"], frame["starts"], frame["counts"]):
-                text = data.tobytes()
-                passages += [text[a:b] for a, b in zip(starts.tolist(), (starts + counts + length - 1).tolist())]
-            digests = np.array([xxhash.xxh64_intdigest(p) for p in passages], dtype=np.uint64).view(np.int64)
-            _, first = np.unique(digests, return_index=True)
-            once = np.full(len(passages), None)
-            once[first] = [passages[i] for i in first]
-            yield pd.DataFrame({**same, "start": start, "count": count, "anchor": anchor, "digest": digests, "passage": once})
+            digests = [xxhash.xxh64_intdigest(p) for row in zip(frame["text"], frame["starts"], frame["counts"]) for p in _bytes_under(*row, length)]
+            yield pd.DataFrame({**same, "start": start, "count": count, "anchor": anchor, "digest": np.array(digests, dtype=np.uint64).view(np.int64)})
 
-    return docs.mapInPandas(batches, "row long, doc long, start int, count int, anchor long, digest long, passage binary")
+    return docs.mapInPandas(batches, "row long, doc long, start int, count int, anchor long, digest long")
+
+
+def _bytes_under(data: np.ndarray, starts: np.ndarray, counts: np.ndarray, length: int) -> list[bytes]:
+    text = data.tobytes()
+    return [text[a:b] for a, b in zip(starts.tolist(), (starts + counts + length - 1).tolist())]
+
+
+def _passages(texts: DataFrame, chosen: DataFrame, length: int) -> DataFrame:
+    """The ``chosen`` runs with their bytes, each taken from the text of its ``row``."""
+    carried = ["start", "count", "anchor", "digest", "first", "near"]
+    held = chosen.groupBy("row").agg(F.collect_list(F.struct(*carried)).alias("runs"))
+    runs = held.select("row", *[F.col(f"runs.{c}").alias(c) for c in carried])
+
+    def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in _in_parts(frames):
+            columns = {column: np.concatenate(frame[column].to_numpy()) for column in carried[1:]}
+            passages = [p for row in zip(frame["text"], frame["start"], frame["count"]) for p in _bytes_under(*row, length)]
+            yield pd.DataFrame({**columns, "passage": passages})
+
+    schema = "count int, anchor long, digest long, first long, near long, passage binary"
+    return texts.select("row", "text").join(runs, "row").mapInPandas(batches, schema)
 
 
 def first_holders(frame: pd.DataFrame, length: int) -> pd.DataFrame:
@@ -123,17 +137,20 @@ def first_holders(frame: pd.DataFrame, length: int) -> pd.DataFrame:
     return found.assign(first=first[bounds], windows=np.bitwise_or.reduceat(bits, bounds))
 
 
-def _holders(passages: DataFrame, length: int, crowd: int, rows_per_task: int) -> DataFrame:
+def _holders(texts: DataFrame, found: DataFrame, length: int, crowd: int, rows_per_task: int, keep: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """The ``first_holders`` of all passages, by what else shares their anchor.
 
     Windows of other anchors can't be equal.  A passage alone has one first holder for all its
-    windows.  Passages of one anchor are sorted together, unless there are more than ``crowd``: such windows
+    windows, so its bytes aren't needed.  Others are fetched from one text that holds them.  Passages of one
+    anchor are sorted together, unless there are more than ``crowd``: such windows
     are grouped by their bytes instead, which no task has to hold together.
     """
     key = ["anchor", "digest"]
-    near = stored(passages.groupBy("anchor").agg(F.count(F.lit(1)).alias("near")).where("near > 1"), "shared-anchors")
-    known = passages.join(near, "anchor", "left")
-    alone = known.where("near is null").select(*key, "first", F.expr("shiftleft(1L, `count`) - 1").alias("windows"))
+    place = [F.min("row").alias("row"), F.min_by("start", "row").alias("start")]
+    merged = keep(found.groupBy(*key).agg(F.min("doc").alias("first"), F.max("count").alias("count"), *place), "merged")
+    near = keep(merged.groupBy("anchor").agg(F.count(F.lit(1)).alias("near")).where("near > 1"), "shared-anchors")
+    alone = merged.join(near, "anchor", "left_anti").select(*key, "first", F.expr("shiftleft(1L, `count`) - 1").alias("windows"))
+    known = keep(_passages(texts, merged.join(near, "anchor"), length), "passages")
 
     few = known.where(F.col("near") <= crowd)
     tasks = ceil((near.where(F.col("near") <= crowd).agg(F.sum("near")).first()[0] or 1) / rows_per_task)
@@ -185,9 +202,10 @@ def cut_repeats(
     rows that share an id don't repeat each other, null ids come last, and an empty table gives no
     rows.  Ids are whole numbers.
 
-    Equal windows have equal anchors.  First only anchors meet, to drop those of one document; this
-    leaves the bytes around shared anchors, equal ones merged, to be sorted as suffixes.  So unique text moves as one hash
-    in about 18 bytes, and a passage in any number of documents is sorted once.
+    Equal windows have equal anchors.  First only anchors meet, to drop those of one document.  The
+    passages around shared anchors then meet as hashes.  Only where they differ are their bytes
+    fetched, once for each passage, and sorted as suffixes.  So unique text moves as one hash
+    in about 18 bytes, and copies of a text as two.
     """
     spark = docs.sparkSession
     if not 24 <= length <= 62 + GRAM:
@@ -202,11 +220,10 @@ def cut_repeats(
                 shared = keep_anchors(among.select("anchor"), "shared")
                 found = anchors.join(shared, "anchor", "left_semi").groupBy("row").agg(F.collect_list(F.struct("start", "count", "anchor")).alias("runs"))
                 runs = keep_runs(found.select("row", *[F.col(f"runs.{c}").alias(f"{c}s") for c in ("start", "count", "anchor")]), "runs")
-            found = keep(_passages(texts.join(runs, "row").select("row", "doc", "text", "starts", "counts", "anchors"), length), "found")
+            found = keep(_digests(texts.join(runs, "row").select("row", "doc", "text", "starts", "counts", "anchors"), length), "found")
         with scratch(spark, "passages") as keep_passages:
-            merged = found.groupBy("anchor", "digest").agg(F.min("doc").alias("first"), F.max("passage").alias("passage"), F.max("count").alias("count"))
-            holders = keep(_holders(keep_passages(merged, "passages"), length, crowd, rows_per_task), "holders")
-        repeated = found.drop("count", "passage").join(holders, ["anchor", "digest"]).where(F.col("first") < F.col("doc"))
+            holders = keep(_holders(texts, found, length, crowd, rows_per_task, keep_passages), "holders")
+        repeated = found.drop("count").join(holders, ["anchor", "digest"]).where(F.col("first") < F.col("doc"))
         gone = repeated.groupBy("row").agg(F.collect_list(F.struct("start", "windows")).alias("gone"))
         gone = stored(gone.select("row", F.col("gone.start").alias("starts"), F.col("gone.windows").alias("windows")), "repeated-windows")
 
