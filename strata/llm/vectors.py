@@ -16,6 +16,8 @@ from strata.session import stored
 PROJECTIONS = 16
 WINDOW = 1.5
 BLOCK = 2048
+#: How long vectors must stay, by root mean square, when the mean is taken off.
+LEAST_LENGTH = 0.6
 
 
 def directions(dimension: int, count: int) -> np.ndarray:
@@ -45,50 +47,85 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def _means(rows: DataFrame) -> DataFrame:
+    """The mean of the unit vectors of each length, rounded so that the order of adding hardly matters."""
+
+    def sums(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for size, vectors in frame["vector"].groupby(frame["vector"].map(len)):
+                total = _units(vectors).sum(axis=0)
+                yield pd.DataFrame({"size": size, "place": range(size), "total": total, "vectors": len(vectors)})
+
+    places = rows.select("vector").mapInPandas(sums, "size int, place int, total double, vectors long")
+    means = places.groupBy("size", "place").agg(F.round(F.sum("total") / F.sum("vectors"), 3).alias("mean"))
+    listed = means.groupBy("size").agg(F.array_sort(F.collect_list(F.struct("place", "mean"))).alias("means"))
+    return listed.select("size", F.col("means.mean").alias("mean"))
+
+
+def _offset(mean: np.ndarray) -> np.ndarray:
+    """As much of the mean of unit vectors as can be taken off them without bringing them too near to zero.
+
+    Closer to zero, linked vectors would point along different directions.
+    """
+    length = np.linalg.norm(mean)
+    left = sqrt(max(0.0, length**2 - 1 + LEAST_LENGTH**2))
+    return mean * (1 - left / length) if length else mean
+
+
+def _units(vectors: pd.Series) -> np.ndarray:
+    rows = np.vstack(vectors.to_numpy()).astype(float)
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+
 def _deal(rows: DataFrame, count: int, near: int) -> DataFrame:
-    """Each vector once for each of the ``near`` directions it points along most, the first marked as home."""
+    """Each vector with the ``near`` directions it points along most, seen from the mean."""
 
     def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for size, part in frame.groupby(frame["vector"].map(len)):
-                units = np.vstack(part["vector"].to_numpy()).astype(float)
-                units /= np.linalg.norm(units, axis=1, keepdims=True)
-                along = units @ directions(size, ceil(count / 2)).T
-                along = np.hstack([along, -along])
-                most = np.argsort(-along, axis=1)[:, :near]
-                for place in range(most.shape[1]):
-                    yield part.assign(size=size, direction=most[:, place], home=place == 0)
-
-    return rows.mapInPandas(batches, "id long, copies long, vector array<double>, size int, direction int, home boolean")
-
-
-def _links_in_tile(frame: pd.DataFrame, threshold: float, need: int) -> Iterator[tuple[int, int | None, int]]:
-    """(id, null, links) for each query vector, and (id, other, 0) for links that connect what is linked."""
-    vectors = np.vstack(frame["vector"].to_numpy())
-    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    asks = frame["asks"].to_numpy()
-    queries, data = vectors[asks], vectors[~asks]
-    query_ids, ids, copies = frame["id"].to_numpy()[asks], frame["id"].to_numpy()[~asks], frame["copies"].to_numpy()[~asks]
-    if not len(queries) or not len(data):
-        return
+            for size, part in frame.groupby("size"):
+                along = (_units(part["vector"]) - _offset(part["mean"].iloc[0])) @ directions(size, ceil(count / 2)).T
+                most = np.argsort(-np.hstack([along, -along]), axis=1)[:, :near]
+                yield part.drop(columns="mean").assign(directions=list(most.astype(np.int32)))
+
+    sized = rows.withColumn("size", F.size("vector")).join(stored(_means(rows), "means"), "size")
+    return sized.select("id", "copies", "vector", "size", "mean").mapInPandas(
+        batches, "id long, copies long, vector array<double>, size int, directions array<int>"
+    )
+
+
+def _links_in_tile(frame: pd.DataFrame, direction: int, low: int, high: int, threshold: float, need: int) -> Iterator[tuple[int, int | None, int]]:
+    """(id, null, links) for each linked vector, and (id, other, 0) for links that connect what is linked.
+
+    The tile pairs the vectors of the parts ``low`` and ``high`` of ``direction``, which may be the same.
+    A pair that shares several directions counts in the first of them.
+    """
+    vectors, shares = _units(frame["vector"]), np.vstack(frame["directions"].to_numpy())
+    ids, copies, part = (frame[column].to_numpy() for column in ("id", "copies", "part"))
+    asking, asked = np.flatnonzero(part == low), np.flatnonzero(part == high)
     lines = directions(vectors.shape[1], PROJECTIONS)
     reach = WINDOW * sqrt((2 - 2 * threshold) / vectors.shape[1])
-    along, centres = data @ lines.T, queries @ lines.T
+    along, centres = vectors[asked] @ lines.T, vectors[asking] @ lines.T
     order = np.argsort(along, axis=0)
     windows = []
     for line in range(PROJECTIONS):
         ranked = along[order[:, line], line]
         windows.append((np.searchsorted(ranked, centres[:, line] - reach), np.searchsorted(ranked, centres[:, line] + reach, "right")))
-    group = {}
-    for q, query in enumerate(queries):
-        shared = np.zeros(len(data), dtype=np.uint8)
+    links, group = np.zeros(len(frame), dtype=np.int64), {}
+    for q, query in enumerate(asking):
+        shared = np.zeros(len(asked), dtype=np.uint8)
         for line, (start, end) in enumerate(windows):
             shared[order[start[q] : end[q], line]] += 1
-        close = np.flatnonzero(shared >= need)
-        close = close[(data[close] @ query >= threshold) & (ids[close] != query_ids[q])]
+        close = asked[shared >= need]
+        close = close[close > query] if low == high else close
+        close = close[(vectors[close] @ vectors[query] >= threshold) & (ids[close] != ids[query])]
+        common = np.isin(shares[close], shares[query])
+        close = close[np.where(common, shares[close], direction).min(axis=1) == direction]
         if len(close):
-            yield query_ids[q], None, copies[close].sum()
-            yield from _spanning(query_ids[q], ids[close], group)
+            links[query] += copies[close].sum()
+            links[close] += copies[query]
+            yield from _spanning(ids[query], ids[close], group)
+    for linked in np.flatnonzero(links):
+        yield ids[linked], None, links[linked]
 
 
 def _spanning(one: int, others: np.ndarray, group: dict[int, int]) -> Iterator[tuple[int, int, int]]:
@@ -107,7 +144,7 @@ def _spanning(one: int, others: np.ndarray, group: dict[int, int]) -> Iterator[t
 
 
 def link_vectors(
-    rows: DataFrame, threshold: float = 0.95, id_col: str = "vec_id", vector_col: str = "embedding", near: int = 12, recall: float = 0.995
+    rows: DataFrame, threshold: float = 0.95, id_col: str = "vec_id", vector_col: str = "embedding", near: int = 6, recall: float = 0.995
 ) -> DataFrame:
     """Each vector's number of links and its component, by cosine of at least ``threshold``.
 
@@ -117,33 +154,30 @@ def link_vectors(
     each get their row; an empty table gives none.
 
     Equal vectors are merged first.  Every other one is dealt to the ``near`` directions it
-    points along most, of about as many as the square root of the vectors, and asks for its
-    links in the first of them; so a pair is counted once from either side.  There, windows
-    around the asking vector on sorted projections count collisions, and pairs with enough are
-    verified in double precision.  A direction with many vectors is cut into tiles of bounded
-    size, each a group of its own.  Pairs never leave a tile: it returns counts, and only as
+    points along most, seen from the mean of all, so that vectors with a common part spread
+    too.  Two vectors meet in the first direction they share, and a link found there counts for both.
+    Windows around each vector on sorted projections count collisions, and pairs with enough are
+    verified in double precision.  A direction with many vectors is cut into parts of bounded
+    size, and each two parts are a group of their own.  Pairs never leave it: it returns counts, and only as
     many links as connect its vectors.
     """
     all_rows = rows.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
     valid = all_rows.where(usable(F.col("vector")))
     unique = stored(valid.groupBy("vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")), "vectors")
-    count = max(2 * near, round(unique.count() ** 0.5))
-    dealt = stored(_deal(unique.select("id", "copies", "vector"), count, near), "dealt")
+    count = max(4 * near, round(2 * unique.count() ** 0.5))
+    dealt = stored(_deal(unique, count, near), "dealt")
     key = ["size", "direction"]
-    sizes = dealt.groupBy(*key).agg(
-        F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("parts"), F.greatest(F.ceil(F.count_if("home") / BLOCK), F.lit(1)).cast("int").alias("ask_parts")
-    )
-    sized = dealt.join(F.broadcast(stored(sizes, "directions")), key)
-    every = lambda parts: F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
-    own = lambda parts: F.pmod(F.xxhash64("id"), F.col(parts)).cast("int")
-    data = sized.select(*key, every("ask_parts").alias("ask_part"), own("parts").alias("part"), "id", "copies", "vector", F.lit(False).alias("asks"))
-    asking = sized.where("home").select(*key, own("ask_parts").alias("ask_part"), every("parts").alias("part"), "id", "copies", "vector", F.lit(True).alias("asks"))
+    sizes = dealt.select("size", F.explode("directions").alias("direction")).groupBy(*key).agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("parts"))
+    placed = dealt.withColumn("direction", F.explode("directions")).join(stored(sizes, "directions"), key)
+    parted = placed.withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
+    paired = parted.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    tiles = paired.groupBy(*key, F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
     need = calibrated_count(recall)
 
-    def tile(frame: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame(list(_links_in_tile(frame, threshold, need)), columns=["id", "other", "links"]).astype({"other": "Int64"})
+    def tile(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame(list(_links_in_tile(frame, *key[1:], threshold, need)), columns=["id", "other", "links"]).astype({"other": "Int64"})
 
-    found = stored(data.union(asking).groupBy(*key, "ask_part", "part").applyInPandas(tile, "id long, other long, links long"), "tile-links")
+    found = stored(tiles.applyInPandas(tile, "id long, other long, links long"), "tile-links")
     links = found.where("other is null").groupBy("id").agg(F.sum("links").alias("links"))
     groups = connected_components(found.where("other is not null").select("id", "other"))
     merged = unique.join(links, "id", "left").join(groups, F.col("id") == F.col("node"), "left")

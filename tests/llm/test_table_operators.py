@@ -10,7 +10,7 @@ from strata.llm.html import extract_pages, main_text
 from strata.llm.mixing import Schedule, fill_targets, mix_sources
 from strata.llm.sharding import shard_by_bytes
 from strata.llm.urls import host_reputation, judge_urls
-from strata.llm.vectors import link_vectors
+from strata.llm.vectors import _deal, link_vectors
 
 FLAT = [Schedule(((0, 5), (1, 5))), Schedule(((0, 2), (1, 2)))]
 
@@ -140,3 +140,40 @@ def test_vector_links_match_all_pairs(spark):
     assert all(found[i] == (0, i) for i in range(len(vectors), len(rows)))
     assert all(found[i + 1][1] == found[i][1] for i in range(0, len(vectors), 5))
     assert link_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
+
+
+def _near_pairs(count, dimension, shared, random):
+    """Unit vectors with a common part, each followed by one at a cosine just above 0.95."""
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    first = unit(random.normal(size=(count, dimension)) + shared * np.eye(dimension)[0])
+    aside = random.normal(size=(count, dimension))
+    aside = unit(aside - (aside * first).sum(axis=1, keepdims=True) * first)
+    return np.stack([first, 0.9501 * first + math.sqrt(1 - 0.9501**2) * aside], axis=1).reshape(-1, dimension)
+
+
+@pytest.mark.parametrize("shared", [0, 8])
+def test_vector_links_count_on_both_sides(spark, shared):
+    vectors = _near_pairs(1500, 64, shared, np.random.default_rng(6))
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    found = link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).toPandas().set_index("vec_id").sort_index()
+    links = (vectors @ vectors.T >= 0.95).sum(axis=1) - 1
+    assert found["n_links"].sum() >= 0.99 * links.sum() and (found["n_links"] <= links).all()
+    pairs = found["n_links"].to_numpy().reshape(-1, 2)
+    assert (pairs[:, 0] == pairs[:, 1]).all()
+    linked = found["n_links"] > 0
+    assert (found["component_id"][linked] == found.index[linked] // 2 * 2).all()
+
+
+def test_large_groups_of_near_vectors_are_counted_whole(spark):
+    random = np.random.default_rng(7)
+    vectors = np.vstack([np.ones(16) + random.normal(size=(2500, 16)) * 0.02, random.normal(size=(2500, 16))])
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    found = link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).toPandas().set_index("vec_id").sort_index()
+    assert (found["n_links"][:2500] >= 2499).all() and (found["component_id"][:2500] == 0).all()
+
+
+def test_common_part_of_vectors_does_not_fill_one_direction(spark):
+    vectors = _near_pairs(2000, 64, 8, np.random.default_rng(8))
+    rows = spark.createDataFrame([(i, 1, v.tolist()) for i, v in enumerate(vectors)], "id long, copies long, vector array<double>")
+    dealt = _deal(rows, 128, 6).select(F.explode("directions").alias("direction")).groupBy("direction").count()
+    assert dealt.agg(F.max("count")).first()[0] < len(vectors) / 4
