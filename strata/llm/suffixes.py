@@ -77,8 +77,8 @@ def trie_groups(keys: Sequence[bytes]) -> list[list[int]]:
 def suffix_order(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """``starts`` by the ``length`` bytes from each, and where in that order other bytes begin.
 
-    Multikey quicksort goes to a shallow depth only.  Few suffixes share more than that, and blind
-    tries put each such group in order.
+    Multikey quicksort goes to a shallow depth only.  Groups that share more than that but
+    not all of the ``length`` bytes are put in order by blind tries.
     """
     if not len(starts):
         return starts, np.zeros(0, dtype=bool)
@@ -91,8 +91,12 @@ def suffix_order(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.
         keys = words[order + d]
         new[1:] |= keys[1:] != keys[:-1]
     bounds = np.append(np.flatnonzero(new), len(order))
+    part = np.zeros(len(order), dtype=bool)
+    for d in {*range(depth, length - 8, 8), length - 8}:
+        keys = words[order + d]
+        part[1:] |= keys[1:] != keys[:-1]
     text = data.tobytes()
-    for first in np.flatnonzero(np.diff(bounds) > 1):
+    for first in np.flatnonzero(np.logical_or.reduceat(part & ~new, bounds[:-1])):
         begin, end = bounds[first], bounds[first + 1]
         tied = order[begin:end].copy()
         place = begin
