@@ -2,10 +2,12 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from strata.plans import jobs, taxi
 from strata.sources import lake
-from strata.streaming.refresh import REFRESHED_DAYS, refresh_on_arrival
+from strata.streaming.refresh import current_lake, published_days, refresh_on_arrival
 
 TRIP_COLS = (
     "VendorID long, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, passenger_count double, "
@@ -30,6 +32,10 @@ def _zones(spark):
     return spark.createDataFrame(rows, "LocationID string, Borough string, Zone string, service_zone string, ingest_date date")
 
 
+def _current_fact(spark, lake_root):
+    return spark.read.parquet(f"{current_lake(spark, lake_root)}/refined/{jobs.FACT}")
+
+
 def test_refresh_replaces_from_newest_day_and_resumes(spark):
     root = tempfile.mkdtemp(prefix="strata-refresh-")
     landing, lake_root, ckpt = f"{root}/landing", f"{root}/lake", f"{root}/ckpt"
@@ -37,26 +43,49 @@ def test_refresh_replaces_from_newest_day_and_resumes(spark):
     lake.write_snapshot(_trips(spark, 30, 1, 10.0), landing, "trips", d1)
     lake.write_snapshot(_trips(spark, 40, 2, 20.0), landing, "trips", d2)
     refresh_on_arrival(spark, landing, lake_root, ckpt, _zones(spark))
-    fact = spark.read.parquet(f"{lake_root}/refined/{jobs.FACT}")
+    fact = _current_fact(spark, lake_root)
     assert fact.count() == 40 and {r.vl_total for r in fact.select("vl_total").distinct().collect()} == {22.5}
     lake.write_snapshot(_trips(spark, 25, 3, 30.0), landing, "trips", d3)
     refresh_on_arrival(spark, landing, lake_root, ckpt, _zones(spark))
-    fact = spark.read.parquet(f"{lake_root}/refined/{jobs.FACT}")
+    fact = _current_fact(spark, lake_root)
     assert fact.count() == 25
     refresh_on_arrival(spark, landing, lake_root, ckpt, _zones(spark))
     # A day whose landing has not committed yet (no _SUCCESS marker) is not used.
     unfinished = lake.write_snapshot(_trips(spark, 7, 4, 40.0), landing, "trips", dt.date(2023, 6, 4))
     os.remove(os.path.join(unfinished, "_SUCCESS"))
     refresh_on_arrival(spark, landing, lake_root, ckpt, _zones(spark))
-    assert spark.read.parquet(f"{lake_root}/refined/{jobs.FACT}").count() == 25
-    days = [r.ingest_date for r in spark.read.parquet(f"{lake_root}/{REFRESHED_DAYS}").collect()]
-    assert sorted(days)[-1] == d3 and days.count(d3) == 1
+    assert _current_fact(spark, lake_root).count() == 25
+    assert published_days(spark, lake_root) == [d2, d3]
     expected = taxi.fact_from_trusted(taxi.trusted_trips(lake.read_snapshot(spark, landing, "trips", d3)))
     assert fact.exceptAll(expected).count() == 0 and expected.exceptAll(fact).count() == 0
     # Once it commits, the next run finds it although no new file came.
     open(os.path.join(unfinished, "_SUCCESS"), "w").close()
     refresh_on_arrival(spark, landing, lake_root, ckpt, _zones(spark))
-    assert spark.read.parquet(f"{lake_root}/refined/{jobs.FACT}").count() == 7
+    assert _current_fact(spark, lake_root).count() == 7
+
+
+@pytest.mark.parametrize("step", ["trusted_zones_job", "refined_star_job"])
+def test_readers_keep_the_old_star_until_a_stopped_refresh_is_run_again(spark, monkeypatch, step):
+    root = tempfile.mkdtemp(prefix="strata-stopped-")
+    run = lambda: refresh_on_arrival(spark, f"{root}/landing", f"{root}/lake", f"{root}/ckpt", _zones(spark))
+    lake.write_snapshot(_trips(spark, 12, 1, 10.0), f"{root}/landing", "trips", dt.date(2023, 6, 1))
+    run()
+    old = _current_fact(spark, f"{root}/lake")
+    lake.write_snapshot(_trips(spark, 9, 2, 20.0), f"{root}/landing", "trips", dt.date(2023, 6, 2))
+    whole = getattr(jobs, step)
+
+    def stopped(*args):
+        whole(*args)
+        raise RuntimeError("stopped on purpose")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(jobs, step, stopped)
+        with pytest.raises(StreamingQueryException):
+            run()
+    assert _current_fact(spark, f"{root}/lake").count() == 12
+    run()
+    assert _current_fact(spark, f"{root}/lake").count() == 9
+    assert old.count() == 12
 
 
 def test_daily_run_is_repeatable(spark):
