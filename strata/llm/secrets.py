@@ -7,26 +7,30 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.sharding import number_as_written
 from strata.session import stored
 
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]+"
 HEX = r"[0-9a-f]{16,}"
 KINDS = ["assign", "access", "hex", "short"]
+#: Matches whose places are added up together.
+FOLD = 256
 ASSIGN_LENGTH, SHORT_LENGTH, ACCESS_LENGTH = 12, 8, 18
 
 
 def _spans(text: Column, pattern: str, value_group: int) -> Column:
     """Every leftmost match of ``pattern`` as (start, end, value), counted in code points.
 
-    What lies between the matches has the lengths that their places need.
+    What lies between the matches has the lengths that their places need.  Adding to an array copies it,
+    so matches are taken in blocks: a text with thousands of them copies short arrays only.
     """
     matches = F.arrays_zip(
         F.split(text, pattern, -1).alias("gap"),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("whole"),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(value_group)).alias("value"),
     )
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,value:string>>").alias("found"))
+    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
 
     def add(done: Column, m: Column) -> Column:
         begin = done["at"] + F.length(m["gap"])
@@ -34,8 +38,18 @@ def _spans(text: Column, pattern: str, value_group: int) -> Column:
         span = F.struct(begin.alias("start"), end.alias("end"), m["value"].alias("value"))
         return F.struct(end.alias("at"), F.when(m["whole"].isNull(), done["found"]).otherwise(F.concat(done["found"], F.array(span))).alias("found"))
 
-    found = F.aggregate(matches, start, add, lambda done: done["found"])
-    return F.when(text.rlike(pattern), found).otherwise(start["found"])
+    def add_block(done: Column, block: Column) -> Column:
+        before = F.struct(done["at"].alias("at"), none.alias("found"))
+        return F.aggregate(block, before, add, lambda new: F.struct(new["at"].alias("at"), F.concat(done["blocks"], F.array(new["found"])).alias("blocks")))
+
+    def in_blocks(found: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.size(found), F.lit(FOLD)), lambda first: F.slice(found, first, FOLD))
+
+    # As an element of an array the matches are found once, not once for each block.
+    blocks = F.flatten(F.transform(F.array(matches), in_blocks))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<array<struct<start:int,end:int,value:string>>>").alias("blocks"))
+    found = F.aggregate(blocks, start, add_block, lambda done: F.flatten(done["blocks"]))
+    return F.when(text.rlike(pattern), found).otherwise(none)
 
 
 def _of_kind(spans: Column, kind: int, at_least: int, below: int | None = None) -> Column:
@@ -85,15 +99,16 @@ def scan_secrets(
     ownership tells them from prose.  Null texts count as empty, a null owner as one owner;
     repeated rows give repeated rows and an empty table none.
     """
-    found = stored(
+    candidate_rows = stored(
         docs.select(
             F.col(id_col).alias("id"), F.col(owner_col).alias("owner"), F.col(repository_col).alias("repository"), candidates(F.col(text_col)).alias("spans")
         ),
         "secret-candidates",
     )
+    found = number_as_written(candidate_rows, "row")
     shared = stored(shared_values(found, min_owners), "shared-values")
-    hits = found.select("id", F.explode("spans.hash").alias("hash")).distinct().join(shared, "hash", "left_semi")
-    examples = stored(hits.groupBy("id").agg(F.collect_set("hash").alias("examples")), "examples")
+    hits = found.select("row", F.explode("spans.hash").alias("hash")).distinct().join(shared, "hash", "left_semi")
+    examples = stored(hits.groupBy("row").agg(F.collect_set("hash").alias("examples")), "examples")
     marked = F.transform(
         "spans",
         lambda s: F.struct(
@@ -101,7 +116,7 @@ def scan_secrets(
         ),
     )
     kept = F.filter(marked, lambda s: (s["kind"] < 3) | (~s["example"] & (s["digits"] > 0)))
-    return found.join(examples, "id", "left").select(F.col("id").alias(id_col), kept.alias("secrets"))
+    return found.join(examples, "row", "left").select(F.col("id").alias(id_col), kept.alias("secrets"))
 
 
 def render_spans(spans: Column) -> Column:
