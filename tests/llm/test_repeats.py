@@ -1,12 +1,15 @@
 """Cutting repeated passages, compared with a plain search through all earlier documents."""
 
 import random
+from contextlib import contextmanager
 
 import numpy as np
 import pytest
 
-from strata.llm.repeats import cut_repeats
+from strata.llm import repeats
+from strata.llm.repeats import cut_repeats, surplus
 from strata.llm.suffixes import suffix_order
+from strata.session import scratch
 
 SCHEMA = "doc_id long, text string, kept string, row long"
 
@@ -57,6 +60,35 @@ def test_long_texts_and_empty_tables(spark):
     assert cut_repeats(docs.limit(0)).count() == 0
 
 
+def test_unique_texts_store_no_rows(spark, monkeypatch):
+    """What shares nothing is shuffled once and isn't written beside that, which would double its disk."""
+    rows = []
+
+    @contextmanager
+    def counting(session, name):
+        with scratch(session, name) as keep:
+
+            def counted(df, table):
+                held = keep(df, table)
+                rows.append(held.count())
+                return held
+
+            yield counted
+
+    monkeypatch.setattr(repeats, "scratch", counting)
+    rng = random.Random(7)
+    docs = [(i, "".join(rng.choice("abcdefgh ") for _ in range(2000)), "", 0) for i in range(20)]
+    assert cut_repeats(spark.createDataFrame(docs, SCHEMA)).where("size(repeats) = 0").count() == 20
+    assert rows and sum(rows) == 0
+
+
+def test_a_common_anchor_sends_two_runs():
+    owner = np.array([0, 0, 0, 1, 1, 2, 2, 3])
+    anchor = np.array([5, 7, 7, 5, 8, 5, 9, 5])
+    assert surplus(owner, anchor).tolist() == [0, 0, 0, 1, 0, 2, 0, 0]
+    assert surplus(owner[:0], anchor[:0]).tolist() == []
+
+
 def test_suffixes_are_in_order():
     rng = np.random.default_rng(2)
     part = rng.integers(0, 256, 40_000).astype(np.uint8)
