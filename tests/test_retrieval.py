@@ -5,6 +5,7 @@ import unicodedata
 from collections import Counter
 from math import log
 
+import numpy as np
 import pytest
 
 from strata.operators import retrieval
@@ -62,6 +63,21 @@ def test_contexts_equal_plain_ranking(spark, monkeypatch, max_chars, at_once):
     assert len(found) == len(QUESTIONS)
 
 
+def test_only_documents_that_may_fit_are_ranked(spark):
+    """All 400 documents match all 50 questions, but only a few fill each context."""
+    texts = spark.range(400).selectExpr("id AS document", "concat('k', id) AS key", "concat('tarifa ', repeat('x ', 40 + id % 7)) AS text")
+    documents = texts.selectExpr("*", "41 + document % 7 AS terms", "length(key) + length(text) + 14 AS _len")
+    questions = spark.range(50).selectExpr("id AS asked", "concat('tarifa ', id) AS question")
+    ranked = retrieval.rank_documents(questions, documents, retrieval.term_index(documents), 1000).groupBy("asked").count().collect()
+    assert len(ranked) == 50 and max(r["count"] for r in ranked) <= 11
+
+
+def test_many_equal_scores_are_taken_in_order():
+    scores, sizes = np.array([1.0] * 500 + [2.0, 0.0]), np.full(502, 10)
+    assert retrieval.leading(scores, sizes, 2000).tolist() == [500, *range(200)]
+    assert retrieval.leading(scores, sizes, 10**6).tolist() == [500, *range(500)]
+
+
 def test_without_documents_or_questions(spark):
     questions = spark.createDataFrame(QUESTIONS[:1], "request_id long, question string")
     texts = spark.createDataFrame(TEXTS, "key string, text string")
